@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     spark = builder.getOrCreate()
@@ -75,3 +76,14 @@ def local_os_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_os_path(path), exist_ok=True)
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` before iterative work.
+
+    A reliable checkpoint in the shared checkpoint folder: later plans start
+    from the saved rows, so each pass of an iterative fit is planned in
+    milliseconds and a lost executor never forces recomputing the inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
