@@ -38,19 +38,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str,
-                   partition_keys: Sequence[str] | None = None) -> DataFrame:
+                   partition_keys: Sequence[str] | None = None,
+                   prefer: Sequence[Column] = ()) -> DataFrame:
     """Keep one row per ``keys``: the one with the greatest ``version``.
 
-    NULL versions count as oldest; remaining ties go to a hash of the whole
-    row, so the choice is deterministic.  ``partition_keys`` (a prefix of
-    ``keys``) sets the window partitioning: partitioning by the entity alone
-    lets later per-entity windows reuse the same shuffle.
+    NULL versions count as oldest.  Ties go to the ``prefer`` orderings, then
+    to every other column in descending order (NULLs last), so the choice is
+    deterministic.  ``partition_keys`` (a prefix of ``keys``) sets the window
+    partitioning: partitioning by the entity alone lets later per-entity
+    windows reuse the same shuffle.
     """
     keys = list(keys)
     part = list(partition_keys) if partition_keys else keys
     rest = [k for k in keys if k not in part]
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    order = [F.col(k).asc() for k in rest] + [F.col(version).desc_nulls_last(), tiebreak.desc()]
+    others = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c != version]
+    order = ([F.col(k).asc() for k in rest] + [F.col(version).desc_nulls_last()]
+             + list(prefer) + others)
     w = Window.partitionBy(*part).orderBy(*order)
     if not rest:
         return (df.withColumn("_rn", F.row_number().over(w))

@@ -23,6 +23,7 @@ from solvency.models.logistic import fit_logistic, fit_logistic_groups, linear_p
 from solvency.models.moments import group_moments, merge_all
 from solvency.operators.cleaning import complete_cases
 from solvency.operators.ranking import auc_by_group, roc_points, row_positions
+from solvency.operators.reshape import unpivot
 from solvency.plans import market as mk
 from solvency.plans.panel import fill_both_ways, panel
 from solvency.sources import tables
@@ -189,9 +190,7 @@ def roc_curve(spark: SparkSession, tables_dir: str, score: str = "TLTA") -> Data
 def feature_auc_frame(panel_df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """AUC of every feature as a default score: features are unpivoted to
     (score, value, label) and ranked per score name in parallel."""
-    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("score"), F.col(f).cast("double").alias("value"))
-                                for f in features])).alias("_s")
-    long = panel_df.select("defaulted", stack).select("_s.score", "_s.value", "defaulted")
+    long = unpivot(panel_df, features, "score", "value", keep=["defaulted"])
     return auc_by_group(long, ["score"], "value", "defaulted").select("score", "n", "positives", "auc")
 
 

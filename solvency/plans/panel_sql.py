@@ -21,7 +21,12 @@ def _expr(text: str) -> str:
 _ITEMS_CLEAN = ",\n    ".join(
     f"CASE WHEN isnan({_q(c)}) THEN NULL ELSE {_q(c)} END AS {_q(c)}" for c in ITEMS)
 
-# Current statements: valid ids, NaN as NULL, repeats once, latest version.
+_PRESENT = " + ".join(f"CAST({_q(c)} IS NOT NULL AS INTEGER)" for c in ITEMS)
+_OTHERS = ", ".join(f"{_q(c)} DESC NULLS LAST" for c in
+                    ["firm_name", "fiscal_year", "fiscal_month", *ITEMS])
+
+# Current statements: valid ids, NaN as NULL, repeats once, latest version;
+# same-day versions: the most complete, then the greatest values.
 STATEMENTS_CTE = f"""
 good AS (
   SELECT CAST(trim(firm_id) AS BIGINT) AS firm_id, firm_name, fiscal_year,
@@ -32,7 +37,8 @@ good AS (
 ),
 versions AS (
   SELECT *, row_number() OVER (PARTITION BY firm_id, period_end
-                               ORDER BY reported_date DESC NULLS LAST) AS rn
+                               ORDER BY reported_date DESC NULLS LAST, {_PRESENT} DESC,
+                                 {_OTHERS}) AS rn
   FROM (SELECT DISTINCT * FROM good)
 ),
 statements AS (SELECT * EXCLUDE (rn) FROM versions WHERE rn = 1)"""

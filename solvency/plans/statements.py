@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.functions.dates import parse_mixed_date
@@ -34,8 +34,22 @@ def statements_frame(raw: DataFrame) -> DataFrame:
     follow reuse its shuffle.
     """
     good, _ = split_fundamentals(raw)
+    return current_versions(good)
+
+
+def items_present() -> Column:
+    """Number of known accounting items on a row."""
+    total = F.lit(0)
+    for c in schemas.ITEMS:
+        total = total + F.col(c).isNotNull().cast("int")
+    return total
+
+
+def current_versions(good: DataFrame) -> DataFrame:
+    """Latest reported version per (firm_id, period_end); among versions
+    reported the same day, the most complete one, then the greatest values."""
     return latest_version(good, ["firm_id", "period_end"], "reported_date",
-                          partition_keys=["firm_id"])
+                          partition_keys=["firm_id"], prefer=[items_present().desc()])
 
 
 def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +65,7 @@ def load_fundamentals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_fundamentals_with_quarantine(spark: SparkSession, tables_dir: str):
     raw = tables.fundamentals_raw(spark, tables_dir)
     good, quarantine = split_fundamentals(raw)
-    clean = latest_version(good, ["firm_id", "period_end"], "reported_date",
-                           partition_keys=["firm_id"])
-    return clean, quarantine
+    return current_versions(good), quarantine
 
 
 def parse_filings(raw: DataFrame) -> DataFrame:
