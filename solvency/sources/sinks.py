@@ -1,0 +1,55 @@
+"""Table sinks that replace only what changed, safely under retries.
+
+``merge_by_key`` rewrites just the partitions that hold updated keys: the
+new contents of those partitions (kept old rows plus the updates) are first
+written to a fresh staging folder, then swapped in with dynamic partition
+overwrite.  A job stopped at any point and run again reaches the same
+table, and a rerun with the same updates changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from solvency.session import run_path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
+    """Upsert ``updates`` (one row per key) into the Parquet table at ``path``,
+    partitioned by ``partition_col``, which must be a function of the keys."""
+    spark = updates.sparkSession
+    staging = run_path(spark, "merge-staging")
+    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not parts:
+        return
+    if path_exists(spark, path):
+        old = spark.read.parquet(path).where(F.col(partition_col).isin(parts))
+        merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(
+            updates.select(*old.columns))
+    else:
+        merged = updates
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    remove_own_dir(spark, staging)
