@@ -46,30 +46,49 @@ class Moments:
 def group_moments(df: DataFrame, features: Sequence[str], label: str,
                   group: str | None = None) -> dict:
     """Moments of [features, label] per value of ``group`` (one key, None,
-    when ``group`` is None).  Rows must have no NULLs in these columns."""
+    when ``group`` is None).  Rows must have no NULLs in these columns.
+
+    Pass 1 aggregates counts and means per group.  Pass 2 centres each row on
+    its group's means and forms the cross-product matrix of every Arrow batch
+    with NumPy inside the tasks (``mapInPandas``); the partial matrices leave
+    each task as (group, cell, sum) rows and Spark adds them up by key, so
+    the shuffle holds partitions x cells numbers whatever the row count.
+    """
     cols = list(features) + [label]
     k = len(cols)
     gcol = F.col(group) if group else F.lit(0)
     # Saved once: both passes then start from the projected rows.
-    data = materialize(df.select(gcol.alias("_g"), *[F.col(c).cast("double").alias(f"_z{i}")
-                                                     for i, c in enumerate(cols)]))
+    data = materialize(df.select(gcol.cast("long").alias("_g"),
+                                 *[F.col(c).cast("double").alias(f"_z{i}") for i, c in enumerate(cols)]))
     means = data.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"),
-                                   *[F.avg(f"_z{i}").alias(f"_m{i}") for i in range(k)])
-    # One row per group: small and bounded by the number of groups.
-    centred = data.join(F.broadcast(means), "_g").select(
-        "_g", *[(F.col(f"_z{i}") - F.col(f"_m{i}")).alias(f"_d{i}") for i in range(k)])
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = centred.groupBy("_g").agg(
-        *[F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")).alias(f"_s{i}_{j}") for i, j in pairs])
-    mrows = {r["_g"]: r for r in means.collect()}
+                                   *[F.avg(f"_z{i}").alias(f"_m{i}") for i in range(k)]).collect()
+    centre = {int(r["_g"]): np.array([r[f"_m{i}"] for i in range(k)]) for r in means}
+    iu = np.triu_indices(k)
+
+    def partial_cross(batches):
+        import pandas as pd
+        acc = {}
+        for b in batches:
+            for g, part in b.groupby("_g"):
+                z = part[[f"_z{i}" for i in range(k)]].to_numpy(float) - centre[int(g)]
+                m = z.T @ z
+                acc[g] = acc.get(g, 0) + m
+        for g, m in acc.items():
+            yield pd.DataFrame({"_g": np.full(len(iu[0]), g, dtype="int64"),
+                                "_cell": np.arange(len(iu[0]), dtype="int64"),
+                                "_s": m[iu]})
+
+    sums = (data.mapInPandas(partial_cross, "_g long, _cell long, _s double")
+            .groupBy("_g", "_cell").agg(F.sum("_s").alias("_s")).collect())
+    cross = {g: np.zeros((k, k)) for g in centre}
+    for r in sums:
+        i, j = iu[0][r["_cell"]], iu[1][r["_cell"]]
+        cross[int(r["_g"])][i, j] = cross[int(r["_g"])][j, i] = r["_s"]
     out = {}
-    for r in sums.collect():
-        m = mrows[r["_g"]]
-        cross = np.zeros((k, k))
-        for i, j in pairs:
-            cross[i, j] = cross[j, i] = r[f"_s{i}_{j}"]
+    for r in means:
+        g = int(r["_g"])
         key = r["_g"] if group else None
-        out[key] = Moments(float(m["_n"]), np.array([m[f"_m{i}"] for i in range(k)]), cross)
+        out[key] = Moments(float(r["_n"]), centre[g], cross[g])
     return out
 
 

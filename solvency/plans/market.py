@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvency.functions.accounting import default_points as dp_columns
 from solvency.functions.accounting import repaired_totals
+from solvency.functions import merton
 from solvency.functions.keys import strict_firm_id
 from solvency.functions.normal import normal_cdf
 from solvency.functions.safe_math import safe_ln
@@ -259,44 +262,38 @@ def default_distance_snapshot(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- iterative Merton
 
-def merton_solve_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
-                       horizon: float = 1.0, iterations: int = 200) -> DataFrame:
-    """Solve asset value V and asset volatility sV per firm-day from the
-    Merton equations E = V N(d1) - D e^{-rT} N(d2) and sE E = N(d1) sV V.
+def _merton_udf(horizon: float):
+    @F.pandas_udf("V double, sigma_V double, converged boolean")
+    def solve(E: pd.Series, D: pd.Series, sE: pd.Series, r: pd.Series) -> pd.DataFrame:
+        V, s, ok = merton.solve(E.to_numpy(float, na_value=np.nan), D.to_numpy(float, na_value=np.nan),
+                                sE.to_numpy(float, na_value=np.nan), r.to_numpy(float, na_value=np.nan),
+                                T=horizon)
+        return pd.DataFrame({"V": V, "sigma_V": s, "converged": ok})
+
+    return solve
 
-    Runs a fixed-point iteration inside the JVM (``aggregate`` over a
-    sequence), so each row is solved within the executor's tasks without
-    Python.  Rows with a non-positive E or D, or a missing input, get NULLs.
+
+def merton_solve_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
+                       horizon: float = 1.0) -> DataFrame:
+    """Solve asset value V and asset volatility sigma_V per firm-day from the
+    Merton equations E = V N(d1) - D e^{-rT} N(d2) and sE E = N(d1) sV V,
+    then the distance to default ln(V/D) + (r - sV^2/2) T over sV sqrt(T).
+
+    The per-row numerical solve is the one step Spark's built-ins cannot
+    express compactly: it runs as a vectorised Newton solver over Arrow
+    batches (a pandas UDF), in the executors, partitioned like the inputs.
+    Rows with a non-positive E or D, or a missing input, get NULLs.
     """
     E, D, sE, r = F.col("E"), F.col(dp), F.col(sigma), F.col("r")
-    T = F.lit(horizon)
-    sqrtT = F.lit(math.sqrt(horizon))
-    valid = (E > 0) & (D > 0) & (sE > 0) & r.isNotNull()
-
-    def d12(v, s):
-        d1 = (F.log(v / D) + (r + s * s / F.lit(2.0)) * T) / (s * sqrtT)
-        return d1, d1 - s * sqrtT
-
-    def step(acc, _i):
-        v, s = acc["V"], acc["sV"]
-        d1, d2 = d12(v, s)
-        n1 = F.greatest(normal_cdf(d1), F.lit(1e-300))
-        v_new = (E + D * F.exp(-r * T) * normal_cdf(d2)) / n1
-        s_new = F.least(F.greatest(sE * E / (v_new * n1), F.lit(1e-8)), F.lit(100.0))
-        return F.struct(v_new.alias("V"), s_new.alias("sV"))
-
-    start = F.struct((E + D).alias("V"), (sE * E / (E + D)).alias("sV"))
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    df = inputs.withColumn("_sol", F.when(valid, solved))
-    V, sV = F.col("_sol.V"), F.col("_sol.sV")
-    d1, d2 = d12(V, sV)
-    resid_e = (V * normal_cdf(d1) - D * F.exp(-r * T) * normal_cdf(d2) - E) / E
-    resid_s = (normal_cdf(d1) * sV * V - sE * E) / (sE * E)
-    dd = (F.log(V / D) + (r - sV * sV / F.lit(2.0)) * T) / (sV * sqrtT)
-    return df.select(
+    solved = inputs.withColumn("_sol", _merton_udf(horizon)(E, D, sE, r))
+    V, sV = F.col("_sol.V"), F.col("_sol.sigma_V")
+    usable = V.isNotNull() & ~F.isnan(V)
+    V, sV = F.when(usable, V), F.when(usable, sV)
+    dd = (F.log(V / D) + (r - sV * sV / F.lit(2.0)) * F.lit(horizon)) / (sV * F.lit(math.sqrt(horizon)))
+    return solved.select(
         "firm_id", "security_id", "date", "E", D.alias("D"), sE.alias("sig_E"), "r",
         V.alias("V"), sV.alias("sigma_V"), dd.alias("DD"), normal_cdf(-dd).alias("pd"),
-        ((F.abs(resid_e) < F.lit(1e-8)) & (F.abs(resid_s) < F.lit(1e-8))).alias("converged"))
+        F.coalesce(F.col("_sol.converged"), F.lit(False)).alias("converged"))
 
 
 def merton_iterative_solver(spark: SparkSession, tables_dir: str) -> DataFrame:

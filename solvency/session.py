@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", partitions: int = 8,
-                  app_name: str = "solvency") -> SparkSession:
+                  app_name: str = "solvency", driver_memory: str = "16g") -> SparkSession:
     """A session configured for this library.
 
     Adaptive execution is on so that Spark re-plans joins from runtime sizes
@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", partitions: int = 8,
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
