@@ -46,7 +46,9 @@ RATIO_CORRELATION_MATRIX_SQL = _PANEL + ",\npairs AS (\n" + "\nUNION ALL\n".join
     f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {_q(a)} IS NOT NULL AND {_q(b)} IS NOT NULL) AS n, "
     f"corr({_q(a)}, {_q(b)}) AS c FROM panel" for a, b in _PAIRS) + """
 )
-SELECT ratio_a, ratio_b, n, CASE WHEN n >= 2 AND isfinite(c) THEN c END AS corr FROM (
+SELECT ratio_a, ratio_b, n,
+  CASE WHEN n >= 2 AND isfinite(c) THEN (CASE WHEN ratio_a = ratio_b THEN 1.0 ELSE c END) END AS corr
+FROM (
   SELECT a AS ratio_a, b AS ratio_b, n, c FROM pairs
   UNION
   SELECT b AS ratio_a, a AS ratio_b, n, c FROM pairs
