@@ -30,7 +30,9 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     nothing.  ``salt_from`` names a point column; rows sharing its value stay
     together, so per-(key, salt column) windows can reuse the partitioning.
     Returns the point columns, then the interval columns other than ``keys``,
-    plus the salt column when salting.
+    then the bucket year (the year of ``at``) and, when salting, the salt:
+    windows partitioned by ``keys`` plus these columns reuse the join's
+    partitioning instead of shuffling the matched rows again.
     """
     keys = list(keys)
     iv = intervals.where(F.col(end) >= F.col(start)).withColumn(
@@ -50,7 +52,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     joined = pts.join(iv, on=on, how=how)
     if how == "inner":
         joined = joined.where(cond)
-    out_cols = [c for c in points.columns] + [c for c in intervals.columns if c not in keys]
+    out_cols = [c for c in points.columns] + [c for c in intervals.columns if c not in keys] + [YEAR]
     if SALT in joined.columns:
         out_cols.append(SALT)
     return joined.select(*out_cols)

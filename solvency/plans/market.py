@@ -22,7 +22,7 @@ from solvency.functions import merton
 from solvency.functions.keys import strict_firm_id
 from solvency.functions.normal import normal_cdf
 from solvency.functions.safe_math import safe_ln
-from solvency.operators.joins import SALT, as_of_fill, daily_calendar, interval_join
+from solvency.operators.joins import SALT, YEAR, as_of_fill, daily_calendar, interval_join
 from solvency.operators.windows import log_returns, statement_validity
 from solvency.plans import statements as st
 from solvency.plans.panel import with_publication
@@ -73,7 +73,9 @@ def link_prices_valid_frame(prices: DataFrame, links: DataFrame,
     """Distinct price rows paired with every link of their security valid on
     that day (both ends included).  A NULL link end matches nothing unless
     ``open_ended``, when it means the link is still valid."""
-    p = prices.dropDuplicates()
+    # One shuffle by security serves both the de-duplication (whose keys
+    # include the security) and the join with the links.
+    p = prices.repartition("security_id").dropDuplicates()
     lk = links.select("security_id", "firm_id", "link_start", "link_end")
     end_ok = F.col("date") <= F.col("link_end")
     if open_ended:
@@ -160,8 +162,12 @@ def with_group_volatility(matched: DataFrame, periods: int = TRADING_DAYS) -> Da
     bounded; the salt column, a function of the security, only keeps the
     partitioning of the join.
     """
-    m = matched.withColumn("year", F.year("date"))
-    keys = ["firm_id", "security_id", "year"] + ([SALT] if SALT in m.columns else [])
+    if YEAR in matched.columns:
+        m = matched.withColumn("year", F.col(YEAR))
+        keys = ["firm_id", "security_id", YEAR] + ([SALT] if SALT in matched.columns else [])
+    else:
+        m = matched.withColumn("year", F.year("date"))
+        keys = ["firm_id", "security_id", "year"]
     m = log_returns(m, keys, ["date", "price"])
     w = Window.partitionBy(*keys)
     scale = F.lit(math.sqrt(periods))
@@ -179,8 +185,8 @@ def equity_volatility(spark: SparkSession, tables_dir: str, min_obs: int = MIN_P
     Aggregated directly (log returns need one bounded window per group)."""
     stm, linked = _match_inputs(spark, tables_dir)
     iv = validity_frame(stm).select("firm_id", "period_end", "start_valid", "end_valid")
-    m = match_frame(linked, iv).withColumn("year", F.year("date"))
-    keys = ["firm_id", "security_id", "year", SALT]
+    m = match_frame(linked, iv).withColumn("year", F.col(YEAR))
+    keys = ["firm_id", "security_id", YEAR, SALT]
     m = log_returns(m, keys, ["date", "price"])
     scale = F.lit(math.sqrt(TRADING_DAYS))
     g = m.groupBy(*keys).agg(
@@ -188,7 +194,7 @@ def equity_volatility(spark: SparkSession, tables_dir: str, min_obs: int = MIN_P
         (F.stddev_pop("log_ret") * scale).alias("sig_E_l"),
         (F.stddev_pop("ret") * scale).alias("sig_E"))
     return (g.where(F.col("n_prices") >= min_obs)
-            .select("firm_id", "security_id", "year", "n_prices", "sig_E_l", "sig_E"))
+            .select("firm_id", "security_id", F.col(YEAR).alias("year"), "n_prices", "sig_E_l", "sig_E"))
 
 
 # ---------------------------------------------------------------- rates
