@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solvency.session import materialize
+
 BUCKET = "_rank_bucket"
 GROUP = "_rank_group"
 DEFAULT_BUCKETS = 64
@@ -62,11 +64,14 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
 
 
 def label_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: str) -> DataFrame:
-    """Positives and negatives per distinct score (NULL scores ignored)."""
-    return (df.where(F.col(score).isNotNull())
-            .groupBy(*group_cols, score)
-            .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
-                 F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg")))
+    """Positives and negatives per distinct score (NULL scores ignored).
+
+    Saved once (checkpoint), since the running sums read it several times."""
+    counts = (df.where(F.col(score).isNotNull())
+              .groupBy(*group_cols, score)
+              .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
+                   F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg")))
+    return materialize(counts)
 
 
 def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
@@ -125,8 +130,8 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
     running count locates each needed rank, so no group is ever gathered.
     Columns: group, count, and ``q<index>`` for each requested probability.
     """
-    counts = long_df.where(F.col(value).isNotNull()).groupBy(group, value).agg(
-        F.count(F.lit(1)).alias("_c"))
+    counts = materialize(long_df.where(F.col(value).isNotNull()).groupBy(group, value).agg(
+        F.count(F.lit(1)).alias("_c")))
     cum = running_sum(counts, [group], [value], {"_cum": F.col("_c")}, buckets=buckets)
     cum = cum.withColumn("_lo_rank", F.col("_cum") - F.col("_c"))
     n = counts.groupBy(group).agg(F.sum("_c").alias("count"))

@@ -316,7 +316,10 @@ def daily_market_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = tables.prices(spark, tables_dir).dropDuplicates().withColumn("year", F.year("date"))
+    # Partitioned by security once: de-duplication and the per security-year
+    # window both reuse it.
+    p = (tables.prices(spark, tables_dir).repartition("security_id").dropDuplicates()
+         .withColumn("year", F.year("date")))
     return (log_returns(p, ["security_id", "year"], ["date", "price"])
             .select("security_id", "date", "price", "log_ret"))
 
