@@ -73,9 +73,9 @@ def link_prices_valid_frame(prices: DataFrame, links: DataFrame,
     """Distinct price rows paired with every link of their security valid on
     that day (both ends included).  A NULL link end matches nothing unless
     ``open_ended``, when it means the link is still valid."""
-    # One shuffle by security serves both the de-duplication (whose keys
-    # include the security) and the join with the links.
-    p = prices.repartition("security_id").dropDuplicates()
+    # De-duplicate first: repeats collapse map-side before any shuffle, so a
+    # row delivered a great many times never piles up in one task.
+    p = prices.dropDuplicates()
     lk = links.select("security_id", "firm_id", "link_start", "link_end")
     end_ok = F.col("date") <= F.col("link_end")
     if open_ended:
@@ -316,10 +316,7 @@ def daily_market_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Partitioned by security once: de-duplication and the per security-year
-    # window both reuse it.
-    p = (tables.prices(spark, tables_dir).repartition("security_id").dropDuplicates()
-         .withColumn("year", F.year("date")))
+    p = tables.prices(spark, tables_dir).dropDuplicates().withColumn("year", F.year("date"))
     return (log_returns(p, ["security_id", "year"], ["date", "price"])
             .select("security_id", "date", "price", "log_ret"))
 

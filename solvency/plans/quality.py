@@ -15,12 +15,12 @@ def price_quality_frame(prices: DataFrame) -> DataFrame:
     """Per security: rows, distinct rows, days with conflicting rows, no-trade,
     zero and missing prices among distinct rows, date range, issuers.
 
-    One shuffle by security serves all three aggregations (row, day,
-    security) and the issuer count, since each groups by keys that include
-    the security; a security's history is a few thousand rows at most.
+    Three partial aggregations (row, day, security), each combining map-side
+    before its shuffle, so even a row repeated a great many times collapses
+    inside the tasks that read it and no security's history is gathered in
+    one task.
     """
-    rows = (prices.repartition("security_id").groupBy(*prices.columns)
-            .agg(F.count(F.lit(1)).alias("_copies")))
+    rows = prices.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("_copies"))
     days = rows.groupBy("security_id", "date").agg(
         F.count(F.lit(1)).alias("_distinct"), F.sum("_copies").alias("_rows"),
         F.count_if(F.col("price") < 0).alias("_no_trade"),

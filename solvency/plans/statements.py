@@ -28,13 +28,13 @@ def split_fundamentals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def statements_frame(raw: DataFrame) -> DataFrame:
     """One current version per (firm_id, period_end).
 
-    Exact repeats count once; among versions of a period the one with the
-    latest reported date stays (a missing date counts as oldest).  The
-    window is partitioned by firm alone so that the per-firm windows that
-    follow reuse its shuffle.
+    Exact repeats count once (collapsed map-side before any shuffle); among
+    versions of a period the one with the latest reported date stays (a
+    missing date counts as oldest).  The version window is partitioned by
+    firm alone so that the per-firm windows that follow reuse its shuffle.
     """
     good, _ = split_fundamentals(raw)
-    return current_versions(good)
+    return current_versions(good.dropDuplicates())
 
 
 def items_present() -> Column:
@@ -65,7 +65,7 @@ def load_fundamentals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_fundamentals_with_quarantine(spark: SparkSession, tables_dir: str):
     raw = tables.fundamentals_raw(spark, tables_dir)
     good, quarantine = split_fundamentals(raw)
-    return current_versions(good), quarantine
+    return current_versions(good.dropDuplicates()), quarantine
 
 
 def parse_filings(raw: DataFrame) -> DataFrame:
