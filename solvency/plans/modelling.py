@@ -25,7 +25,8 @@ from solvency.operators.cleaning import complete_cases
 from solvency.operators.ranking import auc_by_group, roc_points, row_positions
 from solvency.operators.reshape import unpivot
 from solvency.plans import market as mk
-from solvency.plans.panel import fill_both_ways, panel
+from solvency.operators.windows import forward_fill
+from solvency.plans.panel import PANEL_ORDER, fill_both_ways, panel
 from solvency.sources import tables
 from solvency.sources.schemas import CORE_RATIOS, FEATURES, RATIOS
 
@@ -281,17 +282,29 @@ def rolling_backtest(spark: SparkSession, tables_dir: str, first_year: int = 200
 
 # ---------------------------------------------------------------- variable selection
 
-def selection_rows(panel_df: DataFrame) -> DataFrame:
-    """Panel rows with the 50 features filled both ways and complete."""
-    filled = fill_both_ways(panel_df)
-    return complete_cases(filled, ["firm_id", "publication_date", "period_end", "horizon_end",
-                                   "defaulted", *FEATURES])
+def selection_rows(panel_df: DataFrame, backfill: bool = True, full_sample: bool = True,
+                   split_date: str = SPLIT_DATE, years: int = TRAIN_YEARS) -> DataFrame:
+    """Panel rows with the 50 features filled within firm and complete.
 
-
-def select_variables_lasso(spark: SparkSession, tables_dir: str, alpha: float = 0.1) -> DataFrame:
-    """Fixed-penalty linear Lasso of the 0/1 label on the unscaled features,
-    on the full sample; one row per feature with its coefficient."""
-    rows = selection_rows(panel(spark, tables_dir))
+    By default features are filled forward then backward (looking ahead in
+    time) and all rows are kept, as in variable selection on the full sample;
+    ``backfill=False`` fills forward only, and ``full_sample=False`` keeps
+    only the training window of the point-in-time split at ``split_date``.
+    """
+    filled = fill_both_ways(panel_df) if backfill else forward_fill(
+        panel_df, FEATURES, ["firm_id"], PANEL_ORDER)
+    rows = complete_cases(filled, ["firm_id", "publication_date", "period_end", "horizon_end",
+                                   "filed_date", "defaulted", *FEATURES])
+    if not full_sample:
+        rows = split_frame(rows, split_date, years).where(F.col("split") == "train").drop("split")
+    return rows.drop("filed_date")
+
+
+def select_variables_lasso(spark: SparkSession, tables_dir: str, alpha: float = 0.1,
+                           backfill: bool = True, full_sample: bool = True) -> DataFrame:
+    """Fixed-penalty linear Lasso of the 0/1 label on the unscaled features
+    (on the full sample by default); one row per feature with its coefficient."""
+    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample)
     m = group_moments(rows, FEATURES, "defaulted")[None]
     _, b = lasso.fit_unscaled(m, alpha)
     out = [(f, float(v), bool(v != 0)) for f, v in zip(FEATURES, b)]
@@ -299,14 +312,15 @@ def select_variables_lasso(spark: SparkSession, tables_dir: str, alpha: float =
 
 
 def lasso_cv_select(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS,
-                    folds: int = 5) -> DataFrame:
+                    folds: int = 5, backfill: bool = True, full_sample: bool = True) -> DataFrame:
     """Tune the Lasso penalty by 5-fold contiguous cross-validation.
 
     The assembled rows are cached; row positions in (firm, publication,
     period) order give the folds; two passes build each fold's moments, and
     all 31 fits (6 alphas x 5 folds, plus the refit) run from them.
     """
-    rows = selection_rows(panel(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample).persist(
+        StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     if n < folds:
         rows.unpersist()

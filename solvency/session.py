@@ -43,11 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
     session without the setting gets a fresh temporary folder of its own,
     which is then also registered as the checkpoint directory.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(

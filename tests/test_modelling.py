@@ -188,3 +188,12 @@ SQL_JOBS = [
 def test_job_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir, rel=1e-9, abs_tol=1e-9)
+
+
+def test_selection_options_restrict_rows(spark, small_dir):
+    from solvency.plans.panel import panel
+    p = panel(spark, small_dir)
+    full = M.selection_rows(p).count()
+    window = M.selection_rows(p, full_sample=False).count()
+    forward_only = M.selection_rows(p, backfill=False).count()
+    assert window <= full and forward_only <= full
