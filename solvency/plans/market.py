@@ -140,9 +140,15 @@ def match_frame(linked: DataFrame, intervals: DataFrame, salts: int = SALTS) ->
                          closed="both", salt_from="security_id", salts=salts)
 
 
-def _match_inputs(spark, tables_dir):
+def _match_inputs(spark, tables_dir, years: tuple[int, int] | None = None):
+    """Statements and linked prices; ``years`` (first, last) restricts the
+    price scan to whole calendar years, pushed down to the Parquet reader."""
     stm = st.statements(spark, tables_dir)
-    linked = link_prices_valid_dates(spark, tables_dir).select(
+    prices = tables.prices(spark, tables_dir)
+    if years is not None:
+        prices = prices.where(F.col("date").between(F.lit(f"{years[0]}-01-01").cast("date"),
+                                                    F.lit(f"{years[1]}-12-31").cast("date")))
+    linked = link_prices_valid_frame(prices, links_frame(tables.links_raw(spark, tables_dir))).select(
         "firm_id", "security_id", "date", "price", "shares", "ret")
     return stm, linked
 
@@ -251,9 +257,11 @@ def distance_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E
     sV = F.when(ok & (sv_raw != 0), sv_raw)
     dd = (safe_ln(total / D) + mu_c - sV * sV / F.lit(2.0)) / sV
     dd = F.when(ok, dd)
-    return inputs.select(
-        "firm_id", "security_id", "date", "E", D.alias("D"),
-        sV.alias("sV"), dd.alias("DD"), normal_cdf(-dd).alias("pd"))
+    # DD first, then its probability from the column: the normal CDF refers
+    # to its argument many times, so it should not inline the DD formula.
+    out = inputs.select("firm_id", "security_id", "date", "E", D.alias("D"),
+                        sV.alias("sV"), dd.alias("DD"))
+    return out.withColumn("pd", normal_cdf(-F.col("DD")))
 
 
 def distance_to_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,8 +270,14 @@ def distance_to_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_distance_snapshot(spark: SparkSession, tables_dir: str,
                               on: str = "2011-12-30") -> DataFrame:
-    """Distance to default of every linked firm on one trading date."""
-    return distance_to_default(spark, tables_dir).where(F.col("date") == F.lit(on).cast("date"))
+    """Distance to default of every linked firm on one trading date.
+
+    Volatilities are per calendar year, so only that year's prices are read;
+    the result equals filtering the full daily series."""
+    year = int(on[:4])
+    stm, linked = _match_inputs(spark, tables_dir, years=(year, year))
+    inputs = distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir))
+    return distance_frame(inputs).where(F.col("date") == F.lit(on).cast("date"))
 
 
 # ---------------------------------------------------------------- iterative Merton

@@ -148,3 +148,14 @@ def test_range_join_plan_has_no_cartesian_product(spark, small_dir):
     plan = M.daily_statement_match(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_snapshot_equals_filtered_full_series(spark, mid_dir):
+    full = M.distance_to_default(spark, mid_dir).where(F.col("date") == F.lit("2011-12-30").cast("date"))
+    snap = M.default_distance_snapshot(spark, mid_dir)
+    a, b = sorted(full.collect()), sorted(snap.collect())
+    assert len(a) == len(b) > 0
+    from conftest import values_close
+    assert all(values_close(tuple(x), tuple(y), rel=1e-12) for x, y in zip(a, b))
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(date" in plan
