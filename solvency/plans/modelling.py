@@ -27,6 +27,7 @@ from solvency.operators.reshape import unpivot
 from solvency.plans import market as mk
 from solvency.operators.windows import forward_fill
 from solvency.plans.panel import PANEL_ORDER, fill_both_ways, panel
+from solvency.session import materialize
 from solvency.sources import tables
 from solvency.sources.schemas import CORE_RATIOS, FEATURES, RATIOS
 
@@ -140,7 +141,7 @@ def score_frame(rows: DataFrame, features, intercept, coefs) -> DataFrame:
 
 
 def score_default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = modelling_sets(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(modelling_sets(spark, tables_dir))
     b0, b = fit_default_model(rows.where(F.col("split") == "train"))
     return score_frame(rows.where(F.col("split") == "test"), CORE_RATIOS, b0, b)
 
@@ -397,8 +398,8 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str, max_iter: int = 30,
     from pyspark.ml.functions import vector_to_array
 
     rows = split_frame(selection_rows(panel(spark, tables_dir)))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows) \
-        .withColumn("label", F.col("defaulted").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+                       .withColumn("label", F.col("defaulted").cast("double")))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     if train.select("label").distinct().count() < 2:
