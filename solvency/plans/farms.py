@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvency.models.moments import group_moments, merge_all
+from solvency.models.moments import group_moments
 from solvency.operators.cleaning import binary_target
 from solvency.operators.ranking import auc_by_group
 from solvency.sources import tables
