@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the farm target coding."""
+"""Independent SQL (DuckDB dialect) for the farm target coding."""
 
 from solvency.sources.schemas import FARM_RATIOS
 

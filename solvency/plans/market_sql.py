@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the linking and market-input jobs."""
+"""Independent SQL (DuckDB dialect) for the linking and market-input jobs."""
 
 from solvency.plans.panel_sql import RATIOS_CTE, STATEMENTS_CTE
 

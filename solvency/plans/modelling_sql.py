@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the split, scaling and ROC jobs."""
+"""Independent SQL (DuckDB dialect) for the split, scaling and ROC jobs."""
 
 from solvency.plans.market_sql import LINKED_CTE, LINKS_CTE
 from solvency.plans.panel_sql import FILINGS_CTE, LABELS_CTE, PANEL_CTE, RATIOS_CTE, STATEMENTS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement and panel jobs.
+"""Independent SQL (DuckDB dialect) for the statement and panel jobs.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names; tests run it in DuckDB and compare it with the Spark

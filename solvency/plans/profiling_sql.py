@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel descriptions and reports."""
+"""Independent SQL (DuckDB dialect) for the panel descriptions and reports."""
 
 from solvency.plans.panel_sql import FILINGS_CTE
 from solvency.plans.modelling_sql import _PANEL

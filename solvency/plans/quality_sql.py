@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports."""
+"""Independent SQL (DuckDB dialect) for the data-quality reports."""
 
 from solvency.plans.panel_sql import FILINGS_CTE
 

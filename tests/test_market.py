@@ -1,4 +1,4 @@
-"""Linking, matching and market-input jobs against reference SQL and
+"""Linking, matching and market-input jobs against independent SQL and
 hand-worked cases."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Statement, filing and panel jobs against reference SQL and hand-worked cases."""
+"""Statement, filing and panel jobs against independent SQL and hand-worked cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Panel descriptions and data-quality reports against reference SQL, and
+"""Panel descriptions and data-quality reports against independent SQL, and
 approximate results against their error bounds."""
 
 from __future__ import annotations
