@@ -37,22 +37,45 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     The order must be total within a group (ties would be summed in an
     arbitrary order).  The first order column must be numeric or a date.
     """
-    df, groups = _with_group(df, group_cols)
     lead = order_cols[0]
-    data = df.withColumns({f"_v_{k}": v for k, v in sum_cols.items()})
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = data.groupBy(*groups).agg(
-        F.percentile_approx(F.col(lead), probs, accuracy).alias("_cuts"))
-    # Groups x buckets cut points: bounded by the parameters, not the data.
-    data = data.join(F.broadcast(cuts), groups, "inner").withColumn(
-        BUCKET, F.size(F.filter("_cuts", lambda c: c < F.col(lead)))).drop("_cuts")
+    if group_cols:
+        groups = list(group_cols)
+        data = df.withColumns({f"_v_{k}": v for k, v in sum_cols.items()})
+        cuts = data.groupBy(*groups).agg(
+            F.percentile_approx(F.col(lead), probs, accuracy).alias("_cuts"))
+        # Groups x buckets cut points: bounded by the parameters, not the data.
+        data = data.join(F.broadcast(cuts), groups, "inner").withColumn(
+            BUCKET, F.size(F.filter("_cuts", lambda c: c < F.col(lead)))).drop("_cuts")
+    else:
+        # One ordering: its buckets - 1 cut points travel as literals.
+        df, groups = _with_group(df, group_cols)
+        data = df.withColumns({f"_v_{k}": v for k, v in sum_cols.items()})
+        found = data.agg(F.percentile_approx(F.col(lead), probs, accuracy)).first()[0] or []
+        cut_values = F.array(*[F.lit(c) for c in found]) if found else F.array().cast(
+            f"array<{dict(data.dtypes)[lead]}>")
+        data = data.withColumn(BUCKET, F.size(F.filter(cut_values, lambda c: c < F.col(lead))))
     totals = data.groupBy(*groups, BUCKET).agg(
         *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sum_cols])
-    wb = Window.partitionBy(*groups).orderBy(F.col(BUCKET).desc() if descending else F.col(BUCKET))
-    offsets = totals.select(*groups, BUCKET, *[
-        F.coalesce(F.sum(f"_t_{k}").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias(f"_o_{k}") for k in sum_cols])
-    data = data.join(F.broadcast(offsets), groups + [BUCKET], "inner")
+    if group_cols:
+        wb = Window.partitionBy(*groups).orderBy(F.col(BUCKET).desc() if descending else F.col(BUCKET))
+        offsets = totals.select(*groups, BUCKET, *[
+            F.coalesce(F.sum(f"_t_{k}").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias(f"_o_{k}") for k in sum_cols])
+        # Groups x buckets offsets: bounded by the parameters.
+        data = data.join(F.broadcast(offsets), groups + [BUCKET], "inner")
+    else:
+        # At most ``buckets`` totals: offsets are prefix sums passed as literals.
+        rows = sorted(totals.collect(), key=lambda r: r[BUCKET], reverse=descending)
+        running = {k: 0 for k in sum_cols}
+        pairs = {k: [] for k in sum_cols}
+        for r in rows:
+            for k in sum_cols:
+                pairs[k] += [F.lit(r[BUCKET]), F.lit(running[k])]
+                running[k] += r[f"_t_{k}"] or 0
+        data = data.withColumns({
+            f"_o_{k}": F.coalesce(F.element_at(F.create_map(*pairs[k]), F.col(BUCKET)), F.lit(0))
+            if pairs[k] else F.lit(0) for k in sum_cols})
     orders = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     w = (Window.partitionBy(*groups, BUCKET).orderBy(*orders)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -81,10 +104,14 @@ def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str]
     counts = label_counts(df, group_cols, score, label)
     cum = running_sum(counts, group_cols, [score], {"tp": F.col("pos"), "fp": F.col("neg")},
                       descending=True, buckets=buckets)
-    g, groups = _with_group(counts, group_cols)
-    totals = g.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum, _ = _with_group(cum, group_cols)
-    out = cum.join(totals, groups, "inner").select(
+    if group_cols:
+        totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        cum = cum.join(totals, list(group_cols), "inner")
+    else:
+        # Two class totals: scalars, used as literals rather than joined.
+        t = counts.agg(F.sum("pos"), F.sum("neg")).first()
+        cum = cum.withColumns({"P": F.lit(t[0] or 0), "N": F.lit(t[1] or 0)})
+    out = cum.select(
         *group_cols, F.col(score).alias("threshold"), F.col("tp").cast("long").alias("tp"),
         F.col("fp").cast("long").alias("fp"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("tp") / F.col("P")).alias("tpr"),
