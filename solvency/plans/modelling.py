@@ -362,7 +362,7 @@ MARKET_PREDICTORS = [*CORE_RATIOS, "price_change", "price_dispersion"]
 def market_features_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic default model on the core ratios plus trailing price change
     and dispersion, point-in-time split at 2020-12-31."""
-    p = panel(spark, tables_dir)
+    p = materialize(panel(spark, tables_dir))  # read by both branches below
     feats = panel_with_market_features_frame(p, mk.link_prices_valid_dates(spark, tables_dir))
     split = split_frame(p).select("firm_id", "period_end", "split")
     rows = (feats.join(split, ["firm_id", "period_end"]).dropna(subset=MARKET_PREDICTORS)
