@@ -408,3 +408,18 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str, max_iter: int = 30,
             "firm_id", "period_end", "defaulted",
             vector_to_array("probability")[1].alias("p"))
     return out
+
+
+def lasso_path(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS) -> DataFrame:
+    """Lasso coefficients of the 50 features along the penalty grid (features
+    standardised on all selection rows, coefficients on the original scale),
+    showing the order in which variables enter.  One moments pass serves
+    every fit.  One row per (alpha, feature)."""
+    rows = selection_rows(panel(spark, tables_dir))
+    m = group_moments(rows, FEATURES, "defaulted")[None]
+    out = []
+    for a in alphas:
+        _, beta = lasso.fit_standardized(m, a)
+        out += [(float(a), f, float(b), bool(b != 0)) for f, b in zip(FEATURES, beta)]
+    return spark.createDataFrame(out, "alpha double, feature string, coefficient double, "
+                                      "selected boolean")

@@ -197,3 +197,15 @@ def test_selection_options_restrict_rows(spark, small_dir):
     window = M.selection_rows(p, full_sample=False).count()
     forward_only = M.selection_rows(p, backfill=False).count()
     assert window <= full and forward_only <= full
+
+
+def test_lasso_path_empty_for_large_penalties(spark, mid_dir):
+    rows = M.lasso_path(spark, mid_dir).collect()
+    selected = {}
+    for r in rows:
+        selected[r.alpha] = selected.get(r.alpha, 0) + int(r.selected)
+    assert len(rows) == 50 * len(selected)
+    # With standardised features and a 0/1 label, |cov(z, y)| <= 0.5, so a
+    # penalty of 0.5 or more keeps no feature.
+    assert all(n == 0 for a, n in selected.items() if a >= 0.5)
+    assert selected[min(selected)] > 0
