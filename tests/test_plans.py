@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from solvency.plans import market, modelling, panel, profiling, quality, statements
+from solvency.plans import market, modelling, panel, profiling, quality, signals, statements
 
 JOBS = [
     statements.load_fundamentals, statements.load_filings, statements.first_bankruptcy_filing,
@@ -29,8 +29,10 @@ JOBS = [
     profiling.approx_distinct_per_year,
     quality.price_quality_report, quality.duplicate_statements,
     quality.filings_without_accounts, quality.firm_name_history,
+    signals.distance_at_publication,
 ]
-USES_RATE_CALENDAR = {"daily_risk_free_rate", "default_distance_inputs", "distance_to_default"}
+USES_RATE_CALENDAR = {"daily_risk_free_rate", "default_distance_inputs", "distance_to_default",
+                      "distance_at_publication"}
 
 
 def _single_partition_windows(plan: str) -> int:
