@@ -81,7 +81,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
 
         import pyarrow as pa
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = byte_encoder(rank_tokenizer(ranks_path), width=4)
+        encoder = byte_encoder(ranks_path, width=4, load=rank_tokenizer)
         lengths = np.array([len(t) for t in token_bytes(ranks_path)])
         fields = [("key", pa.int64()), ("ids", pa.binary())] + [("starts", pa.binary())] * offsets
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvency.llm import byte_bpe, packing, token_files
+from solvency.llm import byte_bpe, line_rules, packing, sharding, token_files, warc
 from solvency.llm.pieces import tokenizer_file
 from solvency.sources.tables import raw_path
 
@@ -33,3 +33,19 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 1024 tokens."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 40, with equal texts together as far as even sizes allow."""
+    return sharding.assign(table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from freshly written web archives."""
+    return warc.write_and_read(table(spark, tables_dir, "pages"))
+
+
+def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return line_rules.judge(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

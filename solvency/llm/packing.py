@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvency.llm.pieces import batches_of, byte_encoder, load_tokenizer, rows_of
+from solvency.llm.pieces import batches_of, byte_encoder, rows_of
 from solvency.session import run_path
 
 #: Bins with at most this many free tokens are closed at once.
@@ -80,7 +80,7 @@ def _packed(items: list[tuple[int, list[tuple]]], size: int, last: bool):
 def first_bins(docs: DataFrame, tokenizer_path: str, end_id: int, size: int, key: str, text: str) -> DataFrame:
     """Tokenises each document, cuts the long ones, and packs within each task."""
     def run(batches):
-        encoder = byte_encoder(load_tokenizer(tokenizer_path))
+        encoder = byte_encoder(tokenizer_path)
         end = np.array([end_id], "<u2").tobytes()
 
         def rows():

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -101,14 +102,19 @@ class PieceEncoder:
             return b"".join([self.known.get(p) or new.get(p, b"") for p in pieces])
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str, width: int = 2) -> PieceEncoder:
-    """For vocabularies that drop white space and mark the ends of words."""
+    """For vocabularies that drop white space and mark the ends of words.
+
+    A worker keeps its encoder, and so the known pieces, from task to task.
+    """
     return PieceEncoder(load_tokenizer(path), split_words, " 0 ", width)
 
 
-def byte_encoder(tokenizer, width: int = 2) -> PieceEncoder:
-    """For byte-level BPE."""
-    return PieceEncoder(tokenizer, split_spaced, " 0", width)
+@lru_cache(maxsize=1)
+def byte_encoder(path: str, width: int = 2, load=load_tokenizer) -> PieceEncoder:
+    """For byte-level BPE; kept from task to task like the other."""
+    return PieceEncoder(load(path), split_spaced, " 0", width)
 
 
 def rows_of(batches: Iterable, *columns: str) -> Iterator[tuple]:
