@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvency.llm import byte_bpe, line_rules, packing, sharding, token_files, warc
+from solvency.llm import (byte_bpe, cotraining, line_rules, lm_scores, ngram_join, packing, sharding, token_files,
+                          vector_search, warc)
 from solvency.llm.pieces import tokenizer_file
 from solvency.sources.tables import raw_path
 
@@ -49,3 +50,26 @@ def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     return line_rules.judge(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether the classifier keeps it."""
+    return cotraining.score(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")).select(
+        "doc_id", "p_good", "kept")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles those labelled good, against all documents."""
+    good = table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return lm_scores.score(table(spark, tables_dir, "documents"), good, tokenizer_file("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: 85 percent of four-word n-grams in common."""
+    return ngram_join.link(table(spark, tables_dir, "documents"), size=4, percent=85)

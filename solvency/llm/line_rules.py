@@ -107,5 +107,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     depleted = F.coalesce(F.col("_chars") - F.col("_removed") < MIN_REMAINING * F.col("_chars"), F.lit(False))
     clean = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda x: ~F.array_contains("_keys", line_key(x, site))), "\n"))
-    return (rated.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~depleted)
+    # One condition over both sides of the join: Spark would repeat the statistics in a filter of its own.
+    return (rated.withColumn("base_failed", base_failed())
+            .withColumn("kept", F.when(depleted, False).otherwise(~F.col("base_failed")))
             .withColumn("clean_text", clean).drop("_chars", "_removed", "_keys"))
