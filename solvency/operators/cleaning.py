@@ -106,10 +106,18 @@ def filter_cohort(df: DataFrame, equals: dict | None = None, isin: dict | None =
 def complete_cases(df: DataFrame, keep: Sequence[str] | None = None,
                    required: Sequence[str] | None = None) -> DataFrame:
     """Project to ``keep`` and drop rows with a NULL in ``required``
-    (all kept columns by default)."""
+    (all kept columns by default); NaN counts as NULL.
+
+    Each column has a condition of its own: one condition over all of them,
+    as ``dropna`` makes, doubles Spark's planning work with every column that
+    is renamed later.
+    """
     if keep is not None:
         df = df.select(*keep)
-    return df.dropna(how="any", subset=list(required) if required is not None else None)
+    floating = set(double_columns(df))
+    for c in required if required is not None else df.columns:
+        df = df.where(F.col(c).isNotNull() & ~F.isnan(c) if c in floating else F.col(c).isNotNull())
+    return df
 
 
 def binary_target(df: DataFrame, col: str, negative: str, name: str = "target") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.models.moments import group_moments
-from solvency.operators.cleaning import binary_target
+from solvency.operators.cleaning import binary_target, complete_cases
 from solvency.operators.ranking import auc_by_group
 from solvency.sources import tables
 from solvency.sources.schemas import FARM_RATIOS
@@ -27,7 +27,7 @@ def farm_binary_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_farms(farms: DataFrame) -> DataFrame:
-    return farms.dropna(subset=FARM_RATIOS)
+    return complete_cases(farms, required=FARM_RATIOS)
 
 
 def _moments(df: DataFrame, group: str | None = None):

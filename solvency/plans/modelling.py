@@ -189,9 +189,12 @@ def roc_curve(spark: SparkSession, tables_dir: str, score: str = "TLTA") -> Data
 
 def feature_auc_frame(panel_df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """AUC of every feature as a default score: features are unpivoted to
-    (score, value, label) and ranked per score name in parallel."""
+    (score, value, label) and ranked per score name in parallel.  A feature
+    without values has n = 0 and no area."""
     long = unpivot(panel_df, features, "score", "value", keep=["defaulted"])
-    return auc_by_group(long, ["score"], "value", "defaulted").select("score", "n", "positives", "auc")
+    areas = auc_by_group(long, ["score"], "value", "defaulted").select("score", "n", "positives", "auc")
+    names = panel_df.sparkSession.createDataFrame([(f,) for f in features], "score string")
+    return names.join(areas, "score", "left").na.fill(0, ["n", "positives"])
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +276,8 @@ def rolling_backtest(spark: SparkSession, tables_dir: str, first_year: int = 200
     for d in splits:
         n_tr = counts.get((d, "train"), (0, 0))[0]
         n_te, d_te = counts.get((d, "test"), (0, 0))
-        ll, auc = metrics.get(d, (None, None)) if n_te else (None, None)
+        both_classes = 0 < (d_te or 0) < n_te
+        ll, auc = metrics.get(d, (None, None)) if both_classes else (None, None)
         out.append((d, int(n_tr), int(n_te), int(d_te or 0), ll, auc))
     return spark.createDataFrame(out, "split_date date, n_train long, n_test long, "
                                       "test_defaults long, log_loss double, auc double")
@@ -293,7 +297,8 @@ def selection_rows(panel_df: DataFrame, backfill: bool = True, full_sample: bool
     filled = fill_both_ways(panel_df) if backfill else forward_fill(
         panel_df, FEATURES, ["firm_id"], PANEL_ORDER)
     rows = complete_cases(filled, ["firm_id", "publication_date", "period_end", "horizon_end",
-                                   "filed_date", "defaulted", *FEATURES])
+                                   "filed_date", "defaulted", *FEATURES],
+                          required=["publication_date", "horizon_end", *FEATURES])
     if not full_sample:
         rows = split_frame(rows, split_date, years).where(F.col("split") == "train").drop("split")
     return rows.drop("filed_date")
@@ -365,7 +370,7 @@ def market_features_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = materialize(panel(spark, tables_dir))  # read by both branches below
     feats = panel_with_market_features_frame(p, mk.link_prices_valid_dates(spark, tables_dir))
     split = split_frame(p).select("firm_id", "period_end", "split")
-    rows = (feats.join(split, ["firm_id", "period_end"]).dropna(subset=MARKET_PREDICTORS)
+    rows = (complete_cases(feats.join(split, ["firm_id", "period_end"]), required=MARKET_PREDICTORS)
             .select("firm_id", "period_end", "split", "defaulted", *MARKET_PREDICTORS)
             .persist(StorageLevel.MEMORY_AND_DISK))
     c = {r["split"]: (r["n"], r["d"] or 0) for r in rows.groupBy("split").agg(
@@ -389,13 +394,13 @@ def market_features_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, tables_dir: str, max_iter: int = 30,
                       max_depth: int = 3, seed: int = 7) -> DataFrame:
     """Gradient-boosted tree classifier of default on the 50 panel features
-    (filled within firm, complete cases), trained on the point-in-time
+    (filled forward within firm, complete cases), trained on the point-in-time
     training window and scoring the test statements."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = split_frame(selection_rows(panel(spark, tables_dir)))
+    rows = split_frame(selection_rows(panel(spark, tables_dir), backfill=False))
     rows = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
                        .withColumn("label", F.col("defaulted").cast("double")))
     train = rows.where(F.col("split") == "train")

@@ -83,7 +83,7 @@ def default_rate_by_bin(spark: SparkSession, tables_dir: str, score: str = "TLTA
     """Default share per 0.01-wide class of a ratio, binned in exact decimal
     arithmetic (the double 0.29 falls in bin 29, not 28)."""
     p = panel(spark, tables_dir).where(F.col(score).isNotNull())
-    dec = F.expr(f"try_cast(`{score}` AS DECIMAL(38, 12))")
+    dec = F.expr(f"try_cast(`{score}` AS DECIMAL(34, 12))")
     b = F.floor(dec * F.lit(100)).cast("long")
     g = p.withColumn("bin", b).groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("defaulted") == 1).alias("defaults"))
@@ -118,7 +118,8 @@ def correlation_frame(df: DataFrame, cols: Sequence[str] = RATIOS) -> DataFrame:
     Spark's streaming co-moment updates and map-side combining."""
     long = pairs_long(df, cols)
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    g = long.groupBy("a", "b").agg(F.count_if(both).alias("n"), F.corr("x", "y").alias("c"))
+    g = long.groupBy("a", "b").agg(F.count_if(both).alias("n"), F.try_divide(
+        F.covar_pop("x", "y"), F.stddev_pop(F.when(both, F.col("x"))) * F.stddev_pop(F.when(both, F.col("y")))).alias("c"))
     corr = F.when(F.col("n") >= 2, finite_or_null(F.col("c")))
     mirrored = g.where(F.col("a") != F.col("b")).select(
         F.col("b").alias("a"), F.col("a").alias("b"), "n", "c")
