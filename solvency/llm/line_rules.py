@@ -29,6 +29,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` the words in 8-word windows found at least twice.  A
     missing or empty text has zeros.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     names = docs.columns
     body = F.coalesce(F.col("text").cast("string"), F.lit(""))
     df = docs.select(
@@ -75,7 +76,7 @@ def _keyed_lines(docs: DataFrame, host: str) -> DataFrame:
     """``doc_id``, the host, and each line's key and length; a missing host is a host of its own."""
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
     lines = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\r"))) > 0)
-    return docs.select(F.col("doc_id").alias("id"), F.xxhash64(site).alias("host"), F.transform(
+    return docs.select(F.col("doc_id").alias("_doc"), F.xxhash64(site).alias("host"), F.transform(
         lines, lambda x: F.struct(line_key(x, site).alias("key"), F.length(x).alias("chars"))).alias("lines"))
 
 
@@ -93,17 +94,17 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """All columns of ``docs``, the statistics, and the verdict.
+    """All columns of ``docs``, the statistics, and the verdict; columns of these names are replaced.
 
     ``base_failed`` tells of the rules on the text alone, ``kept`` of all, and
     ``clean_text`` is the text without frequent lines.  Rows with the same id
     share the lines removed; rows without an id lose none.
     """
-    removed = (_keyed_lines(docs, host).select("id", F.inline("lines")).join(frequent_lines(docs, host), "key")
-               .groupBy("id").agg(F.sum("chars").alias("_removed"), F.collect_set("key").alias("_keys")))
+    removed = (_keyed_lines(docs, host).select("_doc", F.inline("lines")).join(frequent_lines(docs, host), "key")
+               .groupBy("_doc").agg(F.sum("chars").alias("_removed"), F.collect_set("key").alias("_keys")))
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
     rated = with_statistics(docs).withColumn("_chars", F.length(F.col("text").cast("string")))
-    rated = rated.join(removed, rated["doc_id"] == removed["id"], "left").drop("id")
+    rated = rated.join(removed, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     depleted = F.coalesce(F.col("_chars") - F.col("_removed") < MIN_REMAINING * F.col("_chars"), F.lit(False))
     clean = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda x: ~F.array_contains("_keys", line_key(x, site))), "\n"))

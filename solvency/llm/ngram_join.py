@@ -199,12 +199,15 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rows = heads.select("doc", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1").select("gram")
     rows = _saved(rows.join(shared, "gram"), folder, "shared")
-    groups = _saved(rows.select("doc").distinct().withColumn("component", F.col("doc")), folder, "groups-0")
+    # A copy's own changes leave n-grams that nobody shares; the most typical document has fewest.
+    own_grams = F.first("n") - F.ceil(F.first("n") * percent / 100) + 1 - F.count("*")
+    typical = _saved(rows.groupBy("doc").agg(own_grams.cast("int").alias("odd")), folder, "typical")
+    groups = _saved(typical.select("doc", F.col("doc").alias("component")), folder, "groups-0")
     for number in range(STAR_ROUNDS + 1):
         own = rows.join(groups, "doc")
         if number < STAR_ROUNDS:
-            order = F.xxhash64("doc", F.lit(number))
-            hubs = own.groupBy("gram").agg(F.min(F.struct(order, "doc", "component", "n", "pos")).alias("hub"))
+            order = F.struct(F.col("odd") if number == 0 else F.lit(0), F.xxhash64("doc", F.lit(number)))
+            hubs = own.join(typical, "doc").groupBy("gram").agg(F.min(F.struct(order, "doc", "component", "n", "pos")).alias("hub"))
             other = hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}2") for c in ("doc", "component", "n", "pos")))
             apart = F.expr("component <> component2")
         else:
