@@ -211,11 +211,16 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             other = hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}2") for c in ("doc", "component", "n", "pos")))
             apart = F.expr("component <> component2")
         else:
-            mixed = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-            own = _saved(own.join(mixed.where("x < y").select("gram"), "gram"), folder, "apart")
+            mixed = own.groupBy("gram").agg(
+                F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("shortest"))
+            # A document that has too few n-grams left even for the shortest of the others pairs with none.
+            own = (own.join(mixed.where("x < y").select("gram", "shortest"), "gram")
+                   .where(f"{100 + percent} * (n - pos) >= {percent} * (n + shortest)").drop("shortest"))
+            own = _saved(own, folder, "apart")
             other = own.select("gram", *(F.col(c).alias(f"{c}2") for c in ("doc", "component", "n", "pos")))
             apart = F.expr("component <> component2 and doc < doc2")
-        room = "least(pos, pos2) + least(n - pos, n2 - pos2)"
+        # A pair is found at the first n-gram they share too, and all others follow it in both.
+        room = "least(n - pos, n2 - pos2)"
         pairs = own.join(other, "gram").where(apart).where(
             f"100 * least(n, n2) >= {percent} * greatest(n, n2) and {100 + percent} * ({room}) >= {percent} * (n + n2)")
         pairs = pairs.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
