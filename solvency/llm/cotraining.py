@@ -156,7 +156,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     drawn = (docs.select("doc_id", "text", "lang", "source", "n_chars").join(chosen, "doc_id").select(F.col("text").cast("string").alias("text"), "good", *_metadata(docs))
              .mapInArrow(features, "words binary, good int, lang string, source string, n_chars long").collect())
-    return [(set(bytes(r.words).split(b" ")), page_features(r.lang, r.source, r.n_chars), r.good)
+    words: dict[bytes, bytes] = {}  # One object for each word, however many documents hold it.
+    return [({words.setdefault(w, w) for w in bytes(r.words).split(b" ")}, page_features(r.lang, r.source, r.n_chars), r.good)
             for r in sorted(drawn, key=lambda r: (bytes(r.words), str(r.source)))]
 
 
