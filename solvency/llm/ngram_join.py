@@ -2,8 +2,8 @@
 
 A document is the set of its distinct n-grams, ordered rare first.  Two sets as
 similar as asked for must share an n-gram of their prefixes, so only those are
-joined; length, position and a histogram of each set rule out most candidates,
-and each remaining pair is verified once on the whole sets.
+joined; length, position, a histogram and a parity sketch of each set rule out
+most candidates, and each remaining pair is verified once on the whole sets.
 
 Equal sets are compared as one.  Within an n-gram's documents, all are first
 compared with one of them, which links most groups of near copies in as many
@@ -60,6 +60,20 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether each part of the hash range holds an odd number of a set's n-grams, 64 parts a number.
+
+    Every part that differs between two sets holds an n-gram that only one of
+    them has, so they differ in at least as many n-grams as parts.  Larger sets
+    have more parts.
+    """
+    parts = 1024
+    while 3 * parts < 2 * len(grams):
+        parts *= 4
+    odd = np.bincount((grams >> np.uint64(20)) % np.uint64(parts), minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
 
@@ -104,7 +118,7 @@ def frequent_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's set in short: its size, digest, histogram and rare-first prefix."""
+    """Each document's set in short: its size, digest, histogram, parity sketch and rare-first prefix."""
     grams, often = frequent_ngrams(docs, size)
 
     def run(batches):
@@ -116,7 +130,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 own = ngram_set(text, size)
                 count = len(own)
                 if not count:
-                    yield doc, 0, None, None, []
+                    yield doc, 0, None, None, None, []
                     continue
                 rank = np.zeros(count, np.int64)
                 if len(grams):
@@ -124,13 +138,15 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     rank = np.where(grams[at] == own, often[at], 0)
                 prefix = own[np.lexsort((own, rank))[:count - -(-percent * count // 100) + 1]]
                 parts = np.bincount((own >> np.uint64(7)) % np.uint64(PARTS), minlength=PARTS)
-                yield (doc, count, xxhash.xxh128_digest(own.tobytes()), parts.tolist(), prefix.view(np.int64))
+                yield (doc, count, xxhash.xxh128_digest(own.tobytes()), parts.tolist(), parity_sketch(own),
+                       prefix.view(np.int64))
 
         yield from batches_of(rows(), pa.schema([
             ("doc", pa.int64()), ("n", pa.int32()), ("digest", pa.binary()),
-            ("parts", pa.list_(pa.int32())), ("prefix", pa.list_(pa.int64()))]))
+            ("parts", pa.list_(pa.int32())), ("odd", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))]))
 
-    return _texts(docs).mapInArrow(run, "doc long, n int, digest binary, parts array<int>, prefix array<long>")
+    return _texts(docs).mapInArrow(
+        run, "doc long, n int, digest binary, parts array<int>, odd array<long>, prefix array<long>")
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -146,6 +162,13 @@ def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int,
     pairs = (pairs.join(side.toDF("a", "na", "pa"), "a").join(side.toDF("b", "nb", "pb"), "b")
              .where(enough % "aggregate(zip_with(pa, pb, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
              .select("a", "b", "na", "nb"))
+    pairs = _saved(pairs, folder, f"{name}-candidates")
+    # The most that two sets share, by their sketches; sketches of different lengths tell nothing.
+    sketch = profiles.select("doc", "odd")
+    differing = "aggregate(zip_with(oa, ob, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    pairs = (pairs.join(sketch.toDF("a", "oa"), "a").join(sketch.toDF("b", "ob"), "b")
+             .where(f"size(oa) <> size(ob) or {enough % f'(na + nb - {differing}) / 2'}")
+             .select("a", "b", "na", "nb"))
     pairs = _saved(pairs, folder, f"{name}-pairs")
     ids = _saved(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), folder, f"{name}-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -180,6 +180,18 @@ def test_links_match_all_pairs(docs, nothing, size, percent):
     assert ngram_join.link(nothing).count() == 0
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(3)
+    for size in (1, 40, 1500, 7000):
+        base = draw.integers(0, 2**63, size).astype(np.uint64)
+        for changed in (0, 1, size // 10, size):
+            other = np.append(base[changed:], draw.integers(0, 2**63, changed).astype(np.uint64))
+            a, b = map(ngram_join.parity_sketch, (base, other))
+            assert len(a) == len(b)
+            differing = sum(((int(x) ^ int(y)) % 2**64).bit_count() for x, y in zip(a, b))
+            assert differing <= len(set(base.tolist()) ^ set(other.tolist()))
+
+
 def test_search_finds_nearest_vectors(spark):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((12, 8))
