@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from solvency.models.moments import group_moments
 from solvency.operators.cleaning import binary_target, complete_cases
 from solvency.operators.ranking import auc_by_group
+from solvency.operators.reshape import unpivot
 from solvency.sources import tables
 from solvency.sources.schemas import FARM_RATIOS
 
@@ -111,6 +112,20 @@ def lda_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lda_frame(tables.farms(spark, tables_dir))
 
 
+def farm_failure_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of failing farms in each 0.01-wide class of every ratio.
+
+    Each ratio is cut on its own over the farms where it is known, in exact
+    decimal arithmetic (the double 0.29 falls in class 29, not 28)."""
+    farms = tables.farms(spark, tables_dir).where(F.col("diff").isin("failing", "sound"))
+    known = unpivot(farms, FARM_RATIOS, "ratio", "value", keep=["diff"]).where("value is not null and not isnan(value)")
+    classes = known.withColumn("bin", F.expr("cast(floor(try_cast(value as decimal(34, 12)) * 100) as long)"))
+    counts = classes.groupBy("ratio", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("diff") == "failing").alias("failing"))
+    return counts.select("ratio", "bin", (F.col("bin").cast("decimal(38, 2)") / F.lit(100)).cast("double").alias("lower"),
+                         "n", "failing", (F.col("failing") / F.col("n")).alias("failure_rate"))
+
+
 def farm_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC areas of PC1 and of the discriminant score, over farms scored by
     both (failing = 1, sound = 0)."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -75,3 +77,19 @@ def test_farm_auc_matches_pair_count(spark, mid_dir):
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg))
         assert got[name].n == len(ids) and got[name].positives == len(pos)
         assert math.isclose(got[name].auc, wins / (len(pos) * len(neg)), rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_failure_rates_match_a_plain_count(spark, request, which):
+    d = request.getfixturevalue(which)
+    expected = collections.defaultdict(list)
+    for farm in tables.farms(spark, d).where("diff in ('failing', 'sound')").collect():
+        for ratio in FARM_RATIOS:
+            if farm[ratio] is not None and not math.isnan(farm[ratio]):
+                expected[ratio, math.floor(Decimal(repr(farm[ratio])) * 100)].append(farm["diff"] == "failing")
+    got = {(r.ratio, r.bin): r for r in FM.farm_failure_rate_by_class(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    for key, failing in expected.items():
+        r = got[key]
+        assert (r.lower, r.n, r.failing, r.failure_rate) == (
+            key[1] / 100, len(failing), sum(failing), sum(failing) / len(failing))
