@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from solvency.models.moments import group_moments
 from solvency.operators.cleaning import binary_target, complete_cases
-from solvency.operators.ranking import auc_by_group
+from solvency.operators.ranking import auc_by_group, roc_points
 from solvency.operators.reshape import unpivot
 from solvency.sources import tables
 from solvency.sources.schemas import FARM_RATIOS
@@ -126,17 +126,23 @@ def farm_failure_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFram
                          "n", "failing", (F.col("failing") / F.col("n")).alias("failure_rate"))
 
 
-def farm_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC areas of PC1 and of the discriminant score, over farms scored by
-    both (failing = 1, sound = 0)."""
-    farms = tables.farms(spark, tables_dir)
+def scored_farms(farms: DataFrame) -> DataFrame:
+    """``score`` (pc1 or lda), ``value`` and ``target`` of farms scored by both
+    (failing = 1, sound = 0)."""
     pca = pca_score_frame(farms).select("farm_id", "pc1")
-    lda = lda_frame(farms).select("farm_id", "target", "score")
-    both = lda.join(pca, "farm_id", "inner")
-    long = both.select("target", F.explode(F.array(
-        F.struct(F.lit("pc1").alias("name"), F.col("pc1").alias("value")),
-        F.struct(F.lit("lda").alias("name"), F.col("score").alias("value")))).alias("s")) \
-        .select(F.col("s.name").alias("score"), F.col("s.value").alias("value"), "target")
+    lda = lda_frame(farms).select("farm_id", "target", F.col("score").alias("lda"))
+    return unpivot(lda.join(pca, "farm_id"), ["pc1", "lda"], "score", "value", keep=["target"])
+
+
+def farm_roc_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC curves of PC1 and of the discriminant score: a row per score and distinct value."""
+    return roc_points(scored_farms(tables.farms(spark, tables_dir)).withColumnRenamed("score", "name"),
+                      "value", "target", ["name"]).withColumnRenamed("name", "score")
+
+
+def farm_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC areas of PC1 and of the discriminant score."""
+    long = scored_farms(tables.farms(spark, tables_dir))
     counted = long.groupBy("score").agg(F.count(F.lit(1)).alias("_all"),
                                         F.sum("target").alias("_pos"))
     auc = auc_by_group(long, ["score"], "value", "target")

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from solvency.plans import farms as FM
 from solvency.plans.farms_sql import FARM_BINARY_TARGET_SQL
@@ -93,3 +94,16 @@ def test_failure_rates_match_a_plain_count(spark, request, which):
         r = got[key]
         assert (r.lower, r.n, r.failing, r.failure_rate) == (
             key[1] / 100, len(failing), sum(failing), sum(failing) / len(failing))
+
+
+def test_roc_curves_end_at_all_farms_and_enclose_the_area(spark, mid_dir):
+    areas = {r.score: r for r in FM.farm_score_auc(spark, mid_dir).collect()}
+    curves = collections.defaultdict(list)
+    for r in FM.farm_roc_curves(spark, mid_dir).orderBy(F.desc("threshold")).collect():
+        curves[r.score].append(r)
+    assert curves.keys() == areas.keys() == {"pc1", "lda"}
+    for name, points in curves.items():
+        whole = areas[name]
+        assert (points[-1].tp, points[-1].fp) == (whole.positives, whole.n - whole.positives)
+        x, y = ([0.0, *(r[c] for r in points)] for c in ("fpr", "tpr"))
+        assert math.isclose(np.trapezoid(y, x), whole.auc, rel_tol=1e-9)
