@@ -5,9 +5,9 @@ all, both as bigrams over the ids of one tokenizer, so they share a vocabulary.
 A document scores the mean difference of its tokens' losses: the lower, the
 more it resembles the target.
 
-Counts cover every document.  A bigram that is rarer than ``KEPT_SHARE`` of its
-model's tokens falls back to the unigram, which bounds a model's size at any
-size of input.
+Both models keep every bigram of every document, in a table that grows with the
+input.  Workers hold only the most common ones; documents are joined with the
+table for the others.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from solvency.llm.pieces import batches_of, byte_encoder, rows_of
 from solvency.session import run_path
 
-KEPT_SHARE = 2e-6
+#: Bigrams that make up this share of all tokens are broadcast: at most 1 / COMMON_SHARE.
+#: The others are too rare to burden one task of a join.
+COMMON_SHARE = 1e-6
+NAMES = ["key", "row", "times", "doc_id", "target", "background"]
 #: Weight of the unigram in a context's distribution, in tokens.
 SMOOTHING = 50.0
 #: A task adds up its counts until it holds so many different bigrams.
@@ -40,11 +43,22 @@ def bigram_keys(ids: np.ndarray, size: int) -> np.ndarray:
     return np.append(size - 1, ids[:-1]).astype(np.int64) * size + ids
 
 
-def count_bigrams(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
-    """``bigram``, ``n_all`` and ``n_target`` over all texts; ``docs`` has ``text`` and ``target``."""
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id`` and the little-endian 2-byte ``ids`` of each text."""
     def run(batches):
         import pyarrow as pa
         encoder = byte_encoder(tokenizer_path)
+        yield from batches_of(((doc, encoder.encode(text)) for doc, text in rows_of(batches, "doc_id", "text")),
+                              pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]))
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id long, ids binary")
+
+
+def count_bigrams(encoded: DataFrame, size: int) -> DataFrame:
+    """``bigram``, ``n_all`` and ``n_target`` over all documents; ``encoded`` has ``ids`` and ``target``."""
+    def run(batches):
+        import pyarrow as pa
 
         def out(keys, counts):
             for at in range(0, len(keys), 100_000):
@@ -59,8 +73,8 @@ def count_bigrams(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
             target = np.repeat(marks, [len(h) for h in held]).astype(np.int64)
             return _merged(new, np.concatenate([counts, np.column_stack([np.ones_like(target), target])]))
 
-        for text, target in rows_of(batches, "text", "target"):
-            ids = np.frombuffer(encoder.encode(text), "<u2")
+        for raw, target in rows_of(batches, "ids", "target"):
+            ids = np.frombuffer(raw, "<u2")
             if len(ids):
                 held.append(bigram_keys(ids, size))
                 marks.append(bool(target))
@@ -75,40 +89,17 @@ def count_bigrams(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
             keys, counts = absorbed()
         yield from out(keys, counts)
 
-    return (docs.select(F.col("text").cast("string").alias("text"), "target")
+    return (encoded.select("ids", "target")
             .mapInArrow(run, "bigram long, n_all long, n_target long")
             .groupBy("bigram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")))
 
 
-class BigramModel:
-    """Losses in nats of tokens after their predecessors, smoothed by unigrams."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray):
-        size = len(unigrams)
-        single = (unigrams + 1) / (unigrams.sum() + size)
-        context = np.bincount(keys // size, counts, size) + SMOOTHING
-        self.known = -np.log((counts + SMOOTHING * single[keys % size]) / context[keys // size]).astype(np.float32)
-        self.token = -np.log(SMOOTHING * single).astype(np.float32)
-        self.context = np.log(context).astype(np.float32)
-
-    def losses(self, keys: np.ndarray, place: np.ndarray, found: np.ndarray) -> np.ndarray:
-        size = len(self.token)
-        return np.where(found, self.known[place], self.token[keys % size] + self.context[keys // size])
-
-
-def fit(counts: DataFrame, size: int) -> tuple[np.ndarray, BigramModel, BigramModel]:
-    """The kept bigrams in order, the target model and the background model."""
-    unigrams = np.zeros((size, 2))
-    single = counts.groupBy(F.expr(f"bigram % {size}").alias("id")).agg(F.sum("n_target"), F.sum("n_all")).toArrow()
-    unigrams[single.column(0).to_numpy()] = np.column_stack([single.column(i).to_numpy() for i in (1, 2)])
-    target, everything = unigrams.sum(axis=0)
-    kept = counts.where((F.col("n_all") >= max(2, KEPT_SHARE * everything))
-                        | (F.col("n_target") >= max(2, KEPT_SHARE * target))).toArrow()
-    keys = kept.column("bigram").to_numpy()
-    order = np.argsort(keys)
-    keys = keys[order]
-    return keys, *(BigramModel(keys, kept.column(name).to_numpy()[order], unigrams[:, i])
-                   for i, name in enumerate(("n_target", "n_all")))
+def _totals(counts: DataFrame, place: str, size: int) -> np.ndarray:
+    """Sums of ``n_target`` and ``n_all`` for each token at one place of the bigrams."""
+    totals = np.zeros((size, 2))
+    sums = counts.groupBy(F.expr(place).alias("id")).agg(F.sum("n_target"), F.sum("n_all")).toArrow()
+    totals[sums.column(0).to_numpy()] = np.column_stack([sums.column(i).to_numpy() for i in (1, 2)])
+    return totals
 
 
 def score(docs: DataFrame, targets: DataFrame, tokenizer_path: str, vocabulary: int = 50_257) -> DataFrame:
@@ -117,35 +108,75 @@ def score(docs: DataFrame, targets: DataFrame, tokenizer_path: str, vocabulary:
     ``targets`` lists the ``doc_id`` of target documents.  Losses are means per
     token in nats, and ``score`` is target minus background.  A missing or empty
     text has no tokens and null losses.
+
+    A token's loss is that of an unseen bigram, less a gain that depends only on
+    the bigram and its count.  So the gains of rare bigrams can be joined and
+    added up apart from the rest.
     """
-    size = vocabulary + 1
-    folder = run_path(docs.sparkSession, "bigrams")
-    chosen = targets.select("doc_id").distinct().withColumn("target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    count_bigrams(marked, tokenizer_path, size).write.parquet(folder)
-    counts = docs.sparkSession.read.schema("bigram long, n_all long, n_target long").parquet(folder)
-    keys, target, background = fit(counts, size)
-    model = docs.sparkSession.sparkContext.broadcast((keys, target, background))
+    size, spark = vocabulary + 1, docs.sparkSession
+    folder = run_path(spark, "bigrams")
+    encode(docs, tokenizer_path).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/ids")
+    encoded = spark.read.schema("doc_id long, ids binary, row long").parquet(f"{folder}/ids")
+    chosen = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    count_bigrams(encoded.join(chosen, "doc_id", "left"), size).write.parquet(f"{folder}/counts")
+    counts = spark.read.schema("bigram long, n_all long, n_target long").parquet(f"{folder}/counts")
+
+    single = _totals(counts, f"bigram % {size}", size)
+    prior = SMOOTHING * (single + 1) / (single.sum(axis=0) + size)
+    context = np.log(_totals(counts, f"bigram div {size}", size) + SMOOTHING)
+    priors = spark.createDataFrame([(i, *p) for i, p in enumerate(prior.tolist())],
+                                   "token long, target_prior double, background_prior double")
+    gains = (counts.withColumn("token", F.expr(f"bigram % {size}")).join(F.broadcast(priors), "token").select(
+        "bigram", "n_all", F.log1p(F.col("n_target") / F.col("target_prior")).alias("target_gain"),
+        F.log1p(F.col("n_all") / F.col("background_prior")).alias("background_gain")))
+    is_common = F.col("n_all") >= COMMON_SHARE * float(single[:, 1].sum())
+    common = gains.where(is_common).orderBy("bigram").toArrow()
+    model = spark.sparkContext.broadcast((
+        common.column("bigram").to_numpy(), np.column_stack([common.column(i).to_numpy() for i in (2, 3)]),
+        context, np.log(prior)))
 
     def run(batches):
+        """A row for each document, and one for each of its bigrams that isn't common."""
         import pyarrow as pa
-        encoder = byte_encoder(tokenizer_path)
-        known, *models = model.value
-
-        def rows():
-            for doc, text in rows_of(batches, "doc_id", "text"):
-                ids = np.frombuffer(encoder.encode(text), "<u2")
-                if not len(ids):
-                    yield doc, 0, None, None, None
-                    continue
-                own = bigram_keys(ids, size)
-                place = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+        known, gain, context, prior = model.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                rows, doc_ids, texts = (part.column(part.schema.get_field_index(c)) for c in ("row", "doc_id", "ids"))
+                rows, texts = rows.to_numpy(), texts.to_pylist()
+                lengths = np.array([len(t) // 2 for t in texts])
+                ids = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+                doc = np.repeat(np.arange(len(rows)), lengths)
+                before = np.append(size - 1, ids[:-1])[:len(ids)]
+                before[(np.cumsum(lengths) - lengths)[lengths > 0]] = size - 1
+                own = before * size + ids
+                losses = context[before] - prior[ids]
+                place = np.searchsorted(known, own)
+                place[place == len(known)] = 0
                 found = known[place] == own if len(known) else np.zeros(len(own), bool)
-                a, b = (float(m.losses(own, place, found).mean(dtype=float)) if len(known) else 0.0 for m in models)
-                yield doc, len(ids), a, b, a - b
-
-        yield from batches_of(rows(), pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), (
-            "target_loss", pa.float64()), ("background_loss", pa.float64()), ("score", pa.float64())]))
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+                losses[found] -= gain[place[found]]
+                target, background = (np.bincount(doc, losses[:, i], len(rows)) for i in (0, 1))
+                # Numbers below zero are no bigrams: these rows match nothing and spread evenly.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(-1 - rows), pa.array(rows), pa.array(lengths), doc_ids, pa.array(target), pa.array(background)], NAMES)
+                own, doc = own[~found], doc[~found]
+                order = np.lexsort((own, doc))
+                own, doc = own[order], doc[order]
+                starts = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (doc[1:] != doc[:-1]))[:len(own)])
+                times = np.diff(np.append(starts, len(own)))
+                for i in range(0, len(starts), 50_000):
+                    some = starts[i:i + 50_000]
+                    nothing = pa.nulls(len(some), pa.int64()), *[pa.nulls(len(some), pa.float64())] * 2
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(own[some]), pa.array(rows[doc[some]]), pa.array(times[i:i + 50_000]), *nothing], NAMES)
+
+    parts = encoded.mapInArrow(
+        run, "key long, row long, times long, doc_id long, target double, background double")
+    rare = gains.where(~is_common).select(F.col("bigram").alias("key"), "target_gain", "background_gain")
+    sums = parts.join(rare, "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum(F.when(F.col("key") < 0, F.col("times"))).alias("n_tokens"),
+        *(F.sum(F.coalesce(F.col(name), -F.col("times") * F.col(f"{name}_gain"))).alias(name)
+          for name in ("target", "background")))
+    loss = {name: F.when(F.col("n_tokens") > 0, F.col(name) / F.col("n_tokens")) for name in ("target", "background")}
+    return sums.select("doc_id", "n_tokens", loss["target"].alias("target_loss"), loss["background"].alias("background_loss"),
+                       (loss["target"] - loss["background"]).alias("score"))

@@ -226,6 +226,36 @@ def test_models_tell_held_out_documents(spark, mid_dir, nothing):
     assert lm_scores.score(nothing, good, tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("common_share", [1e-6, 5e-3, 2.0])
+def test_models_know_every_bigram(docs, monkeypatch, common_share):
+    """The losses don't depend on which bigrams are broadcast and which are joined."""
+    monkeypatch.setattr(lm_scores, "COMMON_SHARE", common_share)
+    path, size = tokenizer_file("byte_bpe_50k.json"), 50_258
+    tokenizer, targets = load_tokenizer(path), [3, 4, 5, 34]
+    ids = {k: tokenizer.encode(t or "", add_special_tokens=False).ids for k, t in TEXTS.items()}
+    pairs = {k: list(zip([size - 1, *v], v)) for k, v in ids.items()}
+
+    def losses(members):
+        both = collections.Counter(p for k in members for p in pairs[k])
+        first, single = collections.Counter(), collections.Counter()
+        for (a, b), n in both.items():
+            first[a] += n
+            single[b] += n
+        total = sum(single.values()) + size
+        return {k: np.mean([-np.log((both[a, b] + 50 * (single[b] + 1) / total) / (first[a] + 50)) for a, b in v])
+                for k, v in pairs.items() if v}
+
+    target, background = losses(targets), losses(TEXTS)
+    got = lm_scores.score(docs, docs.where(docs.doc_id.isin(targets)), path).collect()
+    assert sorted(r.doc_id for r in got) == sorted(TEXTS)
+    for r in got:
+        assert r.n_tokens == len(ids[r.doc_id])
+        if r.n_tokens:
+            assert np.allclose(r[2:], [target[r.doc_id], background[r.doc_id], target[r.doc_id] - background[r.doc_id]])
+        else:
+            assert r[2:] == (None, None, None)
+
+
 def test_digest_of_a_missing_text():
     assert warc.payload_digest(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert hashlib.sha1(b"").hexdigest().startswith("da39a3ee")
