@@ -83,10 +83,9 @@ def _keyed_lines(docs: DataFrame, host: str) -> DataFrame:
 def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Keys of lines that too many different documents of one host hold.
 
-    A document stands for all with the same smallest line key: copies, also
-    slightly changed ones, mostly share it, and unrelated documents rarely do.
+    Documents are different unless all their lines have the same keys in the same order.
     """
-    lines = _keyed_lines(docs, host).withColumn("kind", F.array_min("lines.key")).where("kind is not null")
+    lines = _keyed_lines(docs, host).where("size(lines) > 0").withColumn("kind", F.xxhash64("lines.key"))
     kinds = lines.select("host", "kind").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     counts = (lines.select("host", "kind", F.explode(F.array_distinct("lines.key")).alias("key")).distinct()
               .groupBy("host", "key").agg(F.count("*").alias("holders")).where(f"holders >= {MIN_DOCUMENTS}"))

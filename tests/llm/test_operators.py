@@ -162,6 +162,16 @@ def test_lines_shared_by_a_host_are_removed(spark):
     assert not judged[99].kept
 
 
+def test_every_line_of_many_different_documents_is_frequent(spark):
+    """Whatever the lines' hashes are; copies of one document count once."""
+    shared = [f"Shared {k}" for k in range(30)]
+    rows = [(12 * k + i, f"{line}\nown {k} {i}", "s") for k, line in enumerate(shared) for i in range(12)]
+    rows += [(1000 + i, "Copied\n  TEXT " if i % 2 else "copied\ntext", "s") for i in range(40)]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    texts = {i: text for i, text, _ in rows}
+    assert all(r.clean_text == (texts[r.doc_id] if r.doc_id >= 1000 else texts[r.doc_id].split("\n")[1]) for r in judged)
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_links_match_all_pairs(docs, nothing, size, percent):
     sets = {}
