@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
-#: A line is frequent from so many documents of a host on, and from this share of them.
-MIN_DOCUMENTS, MIN_SHARE = 10, 0.02
+#: A line is frequent from so many different documents of a host on, however large the host.
+MIN_DOCUMENTS = 10
 #: A document is rejected where less than this share of its characters remains.
 MIN_REMAINING = 0.3
 
@@ -86,10 +86,8 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     Documents are different unless all their lines have the same keys in the same order.
     """
     lines = _keyed_lines(docs, host).where("size(lines) > 0").withColumn("kind", F.xxhash64("lines.key"))
-    kinds = lines.select("host", "kind").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = (lines.select("host", "kind", F.explode(F.array_distinct("lines.key")).alias("key")).distinct()
-              .groupBy("host", "key").agg(F.count("*").alias("holders")).where(f"holders >= {MIN_DOCUMENTS}"))
-    return counts.join(kinds, "host").where(f"holders >= {MIN_SHARE} * documents").select("key")
+    return (lines.select("host", "kind", F.explode(F.array_distinct("lines.key")).alias("key")).distinct()
+            .groupBy("host", "key").agg(F.count("*").alias("holders")).where(f"holders >= {MIN_DOCUMENTS}").select("key"))
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:

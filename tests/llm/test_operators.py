@@ -172,6 +172,12 @@ def test_every_line_of_many_different_documents_is_frequent(spark):
     assert all(r.clean_text == (texts[r.doc_id] if r.doc_id >= 1000 else texts[r.doc_id].split("\n")[1]) for r in judged)
 
 
+def test_a_large_host_keeps_no_more_repeated_lines(spark):
+    rows = [(i, f"Menu\nown {i}" if i < 10 else f"own {i}", "s") for i in range(2000)]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.clean_text == f"own {r.doc_id}" for r in judged)
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_links_match_all_pairs(docs, nothing, size, percent):
     sets = {}
