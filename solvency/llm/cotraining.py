@@ -5,15 +5,15 @@ In each round, both label unlabelled documents, and the labels of which one is
 sure train the other.  Held-out labels then calibrate the two scores and weigh
 them into one probability that a document is good: of good quality, not toxic.
 
-The models are fitted on a sample of bounded size (``SAMPLE_ROWS``); every
-document is scored.
+The models are fitted on samples of bounded size (``SAMPLE_ROWS`` labelled and
+``UNLABELLED_ROWS`` other documents); every document is scored.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from solvency.llm.pieces import batches_of, rows_of
 
-#: Documents drawn to fit the models on, labelled or not.
+#: Labelled documents drawn to fit the models on: all, where there are no more.
 SAMPLE_ROWS = 12_000
+#: Documents drawn besides, for the views to label.
+UNLABELLED_ROWS = 8_000
 ROUNDS = 3
 #: A view passes on the labels of documents at least this probable to be good or bad.
 CONFIDENCE = 0.97
@@ -74,7 +76,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
 class View:
     """A linear classifier over sets of features."""
 
-    def __init__(self, sets: list[set[bytes]], known: np.ndarray, good: np.ndarray):
+    def __init__(self, sets: list[Collection[bytes]], known: np.ndarray, good: np.ndarray):
         counts = [Counter(f for i in np.flatnonzero(known & (good == g)) for f in sets[i]) for g in (0, 1)]
         sizes = [max(1, int((known & (good == g)).sum())) for g in (0, 1)]
 
@@ -88,7 +90,7 @@ class View:
         self.place = {f: i for i, f in enumerate(chosen)}
         self.matrix = np.zeros((len(sets), len(chosen)))
         for row, features in enumerate(sets):
-            self.matrix[row, [self.place[f] for f in features & self.place.keys()]] = 1
+            self.matrix[row, [self.place[f] for f in features if f in self.place]] = 1
 
     def fit(self, rows: np.ndarray, good: np.ndarray) -> np.ndarray:
         """Trains on some rows and returns the log odds of all."""
@@ -99,10 +101,10 @@ class View:
         return {f: float(self.weights[i]) for f, i in self.place.items()}, float(self.weights[-1])
 
 
-def fit(sample: Iterable[tuple[set[bytes], set[bytes], int | None]]) -> Callable | None:
+def fit(sample: Iterable[tuple[Collection[bytes], Collection[bytes], int | None]]) -> Callable | None:
     """A function from both feature sets to the probability of a good document.
 
-    ``sample`` holds the sets and the label, or None.  Returns None where the
+    ``sample`` holds both views' distinct features and the label, or None.  Returns None where the
     labels don't hold at least five documents of each kind.
     """
     texts, pages, labels = map(list, zip(*sample)) if sample else ([], [], [])
@@ -140,11 +142,17 @@ def _metadata(docs: DataFrame) -> list:
             F.col("n_chars").cast("long").alias("n_chars")]
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list:
-    """Feature sets and labels of at most ``rows`` documents, those with the smallest hashes of their ids."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def draw_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, unlabelled: int = UNLABELLED_ROWS) -> list:
+    """Features and labels of at most ``rows`` labelled documents and ``unlabelled`` others.
+
+    Those with the smallest hashes of their ids are drawn, from each kind apart,
+    so that labels count in full however few of the documents have one.
+    """
     marks = labels.groupBy("doc_id").agg(F.min(F.expr("cast(quality = 1 and toxic = 0 as int)")).alias("good"))
-    chosen = F.broadcast(ids.distinct().join(marks, "doc_id", "left"))
+    marked = docs.select("doc_id").where("doc_id is not null").join(marks, "doc_id", "left")
+    labelled, others = [marked.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+                        for kind, most in (("good is not null", rows), ("good is null", unlabelled))]
+    chosen = F.broadcast(labelled.union(others).distinct())
 
     def features(batches):
         import pyarrow as pa
@@ -157,7 +165,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     drawn = (docs.select("doc_id", "text", "lang", "source", "n_chars").join(chosen, "doc_id").select(F.col("text").cast("string").alias("text"), "good", *_metadata(docs))
              .mapInArrow(features, "words binary, good int, lang string, source string, n_chars long").collect())
     words: dict[bytes, bytes] = {}  # One object for each word, however many documents hold it.
-    return [({words.setdefault(w, w) for w in bytes(r.words).split(b" ")}, page_features(r.lang, r.source, r.n_chars), r.good)
+    return [(tuple(words.setdefault(w, w) for w in bytes(r.words).split(b" ")), page_features(r.lang, r.source, r.n_chars), r.good)
             for r in sorted(drawn, key=lambda r: (bytes(r.words), str(r.source)))]
 
 

@@ -242,6 +242,13 @@ def test_models_tell_held_out_documents(spark, mid_dir, nothing):
     assert lm_scores.score(nothing, good, tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_few_labels_among_many_documents_are_all_drawn(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('word', id) as text", "'en' as lang", "'s' as source", "9L as n_chars")
+    labels = spark.range(0, 3000, 150).selectExpr("id as doc_id", "cast(id % 300 = 0 as int) as quality", "0 as toxic")
+    found = collections.Counter(good for _, _, good in cotraining.draw_sample(docs, labels, rows=30))
+    assert (found[0], found[1]) == (10, 10) and found[None] > 0
+
+
 @pytest.mark.parametrize("common_share", [1e-6, 5e-3, 2.0])
 def test_models_know_every_bigram(docs, monkeypatch, common_share):
     """The losses don't depend on which bigrams are broadcast and which are joined."""
