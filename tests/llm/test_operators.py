@@ -126,6 +126,18 @@ def test_sharding_is_even_and_gapless(docs, nothing):
     assert sharding.assign(nothing, shards=3).count() == 0
 
 
+def test_large_groups_of_equal_texts_stay_together(spark):
+    """A group of 0.6 of a shard stays whole; one of 2.4 shards fills three."""
+    texts = ["a" * 50] * 600 + ["b" * 50] * 2400 + [f"{i // 2:050d}" for i in range(1000)] + [f"x{i:049d}" for i in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.assign(docs, shards=10).toPandas()
+    assert len(rows) == len(texts) and rows.doc_id.is_unique
+    held = rows.groupby(rows.doc_id.map(texts.__getitem__)).shard.nunique()
+    assert held["a" * 50] == 1 and held["b" * 50] == 3 and (held.drop("b" * 50) == 1).all()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 10 and sizes.max() <= 1.02 * sizes.mean() and sizes.min() >= 0.98 * sizes.mean()
+
+
 def test_archives_join_segments_and_revisits(spark):
     htmls = [None, "", "é" * 30_000, "<p>a</p>", "<p>a</p>", "é" * 30_000]
     pages = spark.createDataFrame([(i, None if i == 1 else "http://a/\r\nb", h) for i, h in enumerate(htmls)],
