@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvency.llm import (byte_bpe, cotraining, line_rules, lm_scores, ngram_join, packing, sharding, token_files,
-                          vector_search, warc)
+from solvency.llm import (byte_bpe, cotraining, lexical_search, line_rules, lm_scores, ngram_join, packing, sharding,
+                          source_terms, token_files, url_rules, vector_search, warc)
 from solvency.llm.pieces import tokenizer_file
 from solvency.sources.tables import raw_path
 
+#: Parts of the web that are left out or let in, whatever the page.
+SITE_RULES = [("block", "||net/"), ("allow", "||example.net/en/"), ("block", "||example.com/de/"), ("allow", "||org/fr/")]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(raw_path(tables_dir, name))
@@ -73,3 +76,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: 85 percent of four-word n-grams in common."""
     return ngram_join.link(table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in wording, and the words that mark each of them."""
+    return source_terms.audit(table(spark, tables_dir, "documents"))
+
+
+def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the site rule that applies to it, and whether its URL is allowed."""
+    rules = url_rules.rule_table(spark, SITE_RULES + url_rules.PAGE_PATTERNS)
+    judged = url_rules.judge(table(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", F.regexp_extract("pattern", r"^\|\|(.*)", 1).alias("rule"), "verdict", "pattern").withColumn(
+        "rule", F.nullif("rule", F.lit("")))
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
