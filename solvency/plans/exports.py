@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from solvency.functions.dates import parse_mixed_date
 from solvency.functions.keys import firm_id_from_text, strict_firm_id
 from solvency.plans.panel import panel, panel_frame
-from solvency.session import run_path, table_path
+from solvency.session import materialize, table_path
 from solvency.sources import schemas, tables
-from solvency.sources.sinks import path_exists, remove_own_dir
 from solvency.sources.staging import read_panel_csv, write_panel_csv
+from solvency.sources.versions import merge_rows, read_table_version, replace_table
 
 PANEL_COLUMNS = [f.name for f in schemas.PANEL.fields]
 FIRM_BUCKETS = 32
@@ -34,8 +34,7 @@ def _statement_publication():
 
 def save_panel(panel_df: DataFrame, path: str) -> None:
     """Save a panel as a table partitioned by firm bucket, replacing it."""
-    (panel_df.withColumn("bucket", firm_bucket()).write.mode("overwrite")
-     .partitionBy("bucket").parquet(path))
+    replace_table(panel_df.withColumn("bucket", firm_bucket()), path, "bucket")
 
 
 def refresh_panel(spark: SparkSession, path: str, fund_raw: DataFrame, filings_raw: DataFrame,
@@ -51,33 +50,10 @@ def refresh_panel(spark: SparkSession, path: str, fund_raw: DataFrame, filings_r
         affected.withColumnRenamed("firm_id", "_fid"), "_fid", "left_semi").drop("_fid")
     fil_aff = filings_raw.withColumn("_fid", firm_id_from_text("firm_key")).join(
         affected.withColumnRenamed("firm_id", "_fid"), "_fid", "left_semi").drop("_fid")
-    rebuilt = panel_frame(fund_aff, fil_aff).withColumn("bucket", firm_bucket())
-    _replace_firms(rebuilt, affected, path)
-
-
-def _replace_firms(rebuilt: DataFrame, affected: DataFrame, path: str) -> None:
-    """Replace all rows of the affected firms (not only matching keys), so a
-    firm whose statements changed keys loses its stale rows."""
-    spark = rebuilt.sparkSession
-    staging = run_path(spark, "refresh-staging")
-    rebuilt.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    parts = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not parts:
-        remove_own_dir(spark, staging)
-        return
-    staging2 = run_path(spark, "refresh-merged")
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).where(F.col("bucket").isin(parts))
-        kept = old.join(affected, "firm_id", "left_anti")
-        merged = kept.unionByName(fresh.select(*old.columns))
-    else:
-        merged = fresh
-    merged.write.mode("overwrite").parquet(staging2)
-    (spark.read.parquet(staging2).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-    remove_own_dir(spark, staging)
-    remove_own_dir(spark, staging2)
+    # Saved once, since the merge reads it more than once.  All rows of the affected
+    # firms go, not only matching keys, so a firm whose periods changed loses its stale rows.
+    rebuilt = materialize(panel_frame(fund_aff, fil_aff).withColumn("bucket", firm_bucket()))
+    merge_rows(rebuilt, affected, ["firm_id"], path, "bucket")
 
 
 def panel_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2015-12-31",
@@ -97,4 +73,4 @@ def panel_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str
     new_fund = fund.where(~(pub <= cut) | pub.isNull())
     new_fil = fil.where(~(filed <= cut) | filed.isNull())
     refresh_panel(spark, path, fund, fil, new_fund, new_fil)
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return read_table_version(spark, path).select(*PANEL_COLUMNS)

@@ -18,6 +18,7 @@ from solvency.plans import statements as st
 from solvency.session import table_path
 from solvency.sources import schemas, tables
 from solvency.sources.schemas import FEATURES, LAGS, RATIOS
+from solvency.sources.versions import replace_table
 
 PANEL_ORDER = ["publication_date", "period_end"]
 
@@ -63,22 +64,10 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
                        tables.filings_raw(spark, tables_dir))
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier table, and
-    return the re-read table (which also cuts the lineage)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def build_panel(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Build the panel and save it as a Parquet table (replacing any earlier
-    one) under the shared folder, or at ``output``; returns the saved table."""
-    path = output or table_path(spark, "panel")
-    saved = write_table(panel(spark, tables_dir), path)
-    return saved.select([f.name for f in schemas.PANEL.fields])
+    """Build the panel and save it as a table (replacing any earlier one) in
+    the folder of tables, or at ``output``; returns the saved table."""
+    return replace_table(panel(spark, tables_dir), output or table_path(spark, "panel"))
 
 
 def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,8 +58,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the shared folder."""
-    return f"{shared_dir(spark)}/tables/{name}"
+    """Where a named output table lies unless its job is given a place.
+
+    The folder is that of the setting ``spark.solvency.tables.dir``, or else
+    ``tables`` in the folder that was set for checkpoints.  Both are the same in every
+    application, so a later run replaces the table of an earlier one.
+    """
+    folder = spark.conf.get("spark.solvency.tables.dir", None)
+    # Spark adds a folder of its own for each application to the one that was set.
+    return f"{(folder or shared_dir(spark).rpartition('/')[0] + '/tables').rstrip('/')}/{name}"
 
 
 def run_path(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,7 @@ from solvency.operators.cleaning import nullify_non_finite
 from solvency.operators.windows import forward_fill
 from solvency.session import table_path
 from solvency.sources import schemas, tables
+from solvency.sources.versions import replace_table
 
 PRICE_COLUMNS = [f.name for f in schemas.PRICES.fields]
 
@@ -19,17 +20,15 @@ def stage_prices(spark: SparkSession, tables_dir: str, output: str | None = None
     and return the re-read table, so later scans prune by year.
 
     Read with the declared schema; exact repeats are written once; a rerun
-    replaces the table.  Rows are sorted by year inside each task so every
-    task writes one file per year it holds, never one huge task per year.
+    replaces the table.  Rows are dealt to tasks by ranges of year, security and
+    date, so each year has few files, and no task holds a whole large year.
     """
     path = output or table_path(spark, "prices_by_year")
     src = tables.read_table(spark, tables.raw_path(tables_dir, "prices")
                             if source_format == "parquet" else tables_dir,
                             schemas.PRICES, source_format)
     staged = src.dropDuplicates().withColumn("year", F.year("date"))
-    (staged.sortWithinPartitions("year").write.mode("overwrite")
-     .partitionBy("year").parquet(path))
-    return spark.read.parquet(path).select(*PRICE_COLUMNS, F.col("year").cast("int"))
+    return replace_table(staged.repartitionByRange("year", "security_id", "date"), path, "year")
 
 
 CSV_OPTIONS = {

@@ -11,7 +11,7 @@ from solvency.functions.keys import firm_id_from_text
 from solvency.plans import statements as st
 from solvency.plans.panel import with_labels, with_publication
 from solvency.sources import schemas
-from solvency.sources.sinks import merge_by_key, path_exists
+from solvency.sources.versions import has_table, merge_by_key, read_table_version, replace_table
 from solvency.streaming.common import file_stream, job_paths, run_until_caught_up
 
 LABEL_COLUMNS = ["firm_id", "period_end", "publication_date", "horizon_end", "filed_date", "defaulted"]
@@ -46,10 +46,9 @@ def stream_filing_label_updates(spark: SparkSession, tables_dir: str,
     out, ck = job_paths(spark, "stream_filing_labels", output, checkpoint)
     stm = with_publication(st.statements(spark, tables_dir)).select(
         "firm_id", "period_end", "publication_date", "horizon_end")
-    if not path_exists(spark, out):
+    if not has_table(spark, out):
         none = spark.createDataFrame([], "firm_id long, filed_date date")
-        (with_labels(stm, none).select(*LABEL_COLUMNS).withColumn("bucket", _bucket())
-         .write.mode("overwrite").partitionBy("bucket").parquet(out))
+        replace_table(with_labels(stm, none).select(*LABEL_COLUMNS).withColumn("bucket", _bucket()), out, "bucket")
     src = source_dir or tables_dir
     stream = file_stream(spark, src, schemas.FILINGS_RAW,
                          file_glob if source_dir is None else None, max_files)
@@ -63,4 +62,4 @@ def stream_filing_label_updates(spark: SparkSession, tables_dir: str,
         changed.unpersist()
 
     run_until_caught_up(first_filing_updates(stream), upsert, ck)
-    return spark.read.parquet(out).select(*LABEL_COLUMNS)
+    return read_table_version(spark, out).select(*LABEL_COLUMNS)

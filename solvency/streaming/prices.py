@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.sources import schemas
-from solvency.sources.sinks import merge_by_key
+from solvency.sources.versions import merge_by_key, read_table_version
 from solvency.streaming.common import file_stream, job_paths, run_until_caught_up
 
 TRADING_DAYS = 252
@@ -45,7 +45,7 @@ def stream_equity_volatility(spark: SparkSession, tables_dir: str, source_dir: s
         batch.unpersist()
 
     run_until_caught_up(volatility_updates(stream), upsert, ck)
-    return spark.read.parquet(out).select("security_id", F.col("year").cast("int"), "n_prices",
+    return read_table_version(spark, out).select("security_id", F.col("year").cast("int"), "n_prices",
                                           "n_ret", "sig_ret")
 
 
@@ -83,4 +83,4 @@ def stream_latest_market_value(spark: SparkSession, tables_dir: str, source_dir:
         rows.unpersist()
 
     run_until_caught_up(latest_value_updates(stream), upsert, ck)
-    return spark.read.parquet(out).select("security_id", "last_date", "market_cap")
+    return read_table_version(spark, out).select("security_id", "last_date", "market_cap")

@@ -10,6 +10,7 @@ from solvency.plans import exports as E
 from solvency.plans import panel as P
 from solvency.sources import schemas, tables
 from solvency.sources.staging import read_panel_csv, stage_prices, write_panel_csv
+from solvency.sources.versions import read_table_version
 
 
 def _same(a, b):
@@ -24,7 +25,7 @@ def test_stage_prices_keeps_distinct_rows_and_reruns(spark, odd_dir, tmp_path):
     assert first.columns == [f.name for f in schemas.PRICES.fields] + ["year"]
     again = stage_prices(spark, odd_dir, out)
     assert _same(again, src)
-    assert spark.read.parquet(out).where("year = 2001").inputFiles()
+    assert read_table_version(spark, out).where("year = 2001").inputFiles()
 
 
 def test_csv_round_trip_is_exact(spark, odd_dir, tmp_path):
@@ -58,6 +59,6 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd_dir, tmp_path):
     fil = tables.filings_raw(spark, odd_dir)
     late = F.coalesce(F.col("reported_date"), F.add_months("period_end", 4)) > F.lit("2015-12-31").cast("date")
     E.refresh_panel(spark, folder, fund, fil, fund.where(late), fil)
-    assert _same(spark.read.parquet(folder).select(*E.PANEL_COLUMNS), full)
+    assert _same(read_table_version(spark, folder).select(*E.PANEL_COLUMNS), full)
     E.refresh_panel(spark, folder, fund, fil, fund.limit(0), fil.limit(0))
-    assert _same(spark.read.parquet(folder).select(*E.PANEL_COLUMNS), full)
+    assert _same(read_table_version(spark, folder).select(*E.PANEL_COLUMNS), full)
