@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from solvency.functions.dates import parse_mixed_date
 from solvency.functions.keys import firm_id_from_text, is_valid_firm_id, strict_firm_id
 from solvency.operators.cleaning import latest_version, nan_to_null
+from solvency.session import table_path
 from solvency.sources import schemas, tables
+from solvency.sources.versions import read_table_version, replace_table
 
 
-def split_fundamentals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate readable statements from malformed ones.
+def readable_fundamentals(raw: DataFrame) -> DataFrame:
+    """Rows with 1 to 10 digits as firm id and a period end.
 
-    A row is malformed when its firm id is not 1 to 10 digits after trimming
-    or its period end is missing; such rows go only to the quarantine.
-    Readable rows get a long firm id and NULL in place of NaN items.
+    The firm id becomes a long, and NaN items become NULL.
     """
-    ok = is_valid_firm_id("firm_id") & F.col("period_end").isNotNull()
-    quarantine = raw.where(~ok)
-    good = (raw.where(ok)
-            .withColumn("firm_id", strict_firm_id("firm_id")))
-    return nan_to_null(good, schemas.ITEMS), quarantine
+    good = raw.where(is_valid_firm_id("firm_id") & F.col("period_end").isNotNull())
+    return nan_to_null(good.withColumn("firm_id", strict_firm_id("firm_id")), schemas.ITEMS)
 
 
 def statements_frame(raw: DataFrame) -> DataFrame:
@@ -33,8 +30,7 @@ def statements_frame(raw: DataFrame) -> DataFrame:
     missing date counts as oldest).  The version window is partitioned by
     firm alone so that the per-firm windows that follow reuse its shuffle.
     """
-    good, _ = split_fundamentals(raw)
-    return current_versions(good.dropDuplicates())
+    return current_versions(readable_fundamentals(raw).dropDuplicates())
 
 
 def items_present() -> Column:
@@ -56,16 +52,33 @@ def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements_frame(tables.fundamentals_raw(spark, tables_dir))
 
 
-def load_fundamentals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, de-duplicated current statements; malformed rows are left out
-    (see ``load_fundamentals_with_quarantine``)."""
-    return statements(spark, tables_dir)
+def read_and_sort(raw: DataFrame, readable: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Writes every row of an extract once, apart by whether it is ``readable``.
+
+    Returns the readable and the rejected rows, both with the values as delivered.
+    A rerun replaces both.
+    """
+    rejected = ~F.coalesce(readable, F.lit(False))
+    saved = replace_table(raw.withColumn("rejected", rejected.cast("int")), path, "rejected")
+    return tuple(saved.where(F.col("rejected") == n).drop("rejected") for n in (0, 1))
+
+
+def load_fundamentals(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed, de-duplicated current statements.
+
+    Rows without a readable firm id or a period end are left out, and kept as they
+    came in the table that ``rejected_rows(spark, "fundamentals")`` reads.
+    """
+    readable = is_valid_firm_id("firm_id") & F.col("period_end").isNotNull()
+    good, _ = read_and_sort(tables.fundamentals_raw(spark, tables_dir), readable,
+                            output or table_path(spark, "fundamentals_as_delivered"))
+    return statements_frame(good)
 
 
-def load_fundamentals_with_quarantine(spark: SparkSession, tables_dir: str):
-    raw = tables.fundamentals_raw(spark, tables_dir)
-    good, quarantine = split_fundamentals(raw)
-    return current_versions(good.dropDuplicates()), quarantine
+def rejected_rows(spark: SparkSession, name: str, output: str | None = None) -> DataFrame:
+    """The rows, with their raw values, that the last load of ``fundamentals`` or ``filings`` rejected."""
+    saved = read_table_version(spark, output or table_path(spark, f"{name}_as_delivered"))
+    return saved.where("rejected = 1").drop("rejected")
 
 
 def parse_filings(raw: DataFrame) -> DataFrame:
@@ -88,17 +101,20 @@ def filings_frame(raw: DataFrame) -> DataFrame:
                                      "chapter", "filed_date")
 
 
-def load_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed filings; cases without a readable firm or date are still listed
-    here with NULLs and are also returned by ``filings_quarantine``."""
+def filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filings_frame(tables.filings_raw(spark, tables_dir))
 
 
-def filings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_filings(tables.filings_raw(spark, tables_dir))
-    return (parsed.where(F.col("firm_id").isNull() | F.col("filed_date").isNull())
-            .select("filing_id", "firm_key", "debtor_name", "chapter",
-                    F.col("filed_raw").alias("filed_date")))
+def load_filings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Parsed filings, one for each distinct row.
+
+    Cases without a readable firm or date are listed here with NULLs.  They are also
+    kept as they came in the table that ``rejected_rows(spark, "filings")`` reads.
+    """
+    readable = firm_id_from_text("firm_key").isNotNull() & parse_mixed_date("filed_date").isNotNull()
+    good, rejected = read_and_sort(tables.filings_raw(spark, tables_dir), readable,
+                                   output or table_path(spark, "filings_as_delivered"))
+    return filings_frame(good.union(rejected))
 
 
 def first_filing_frame(filings: DataFrame, chapters=("7", "11")) -> DataFrame:
@@ -121,4 +137,4 @@ def first_filing_frame(filings: DataFrame, chapters=("7", "11")) -> DataFrame:
 
 
 def first_bankruptcy_filing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_filing_frame(load_filings(spark, tables_dir))
+    return first_filing_frame(filings(spark, tables_dir))

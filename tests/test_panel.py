@@ -114,6 +114,28 @@ def test_firm_key_and_date_parsing(spark):
                    5: (None, _date("2018-01-01")), 6: (12, None)}
 
 
+def test_loads_account_for_every_row(spark, odd_dir, tmp_path):
+    """Rejected rows keep the values that they came with; here some are made up."""
+    from solvency.sources import tables
+    made_up = _raw_statements(spark, [("00000X", "2010-12-31", None, {"at": 4.0}), (" ", "2010-12-31", "2011-03-01", {"at": 5.0})])
+    fund = tables.fundamentals_raw(spark, odd_dir).unionByName(made_up)
+    filings = tables.filings_raw(spark, odd_dir)
+    fund.write.parquet(str(tmp_path / "fundamentals.parquet"))
+    filings.write.parquet(str(tmp_path / "filings.parquet"))
+    for _ in range(2):  # A rerun replaces both outputs.
+        loaded = st.load_fundamentals(spark, str(tmp_path), str(tmp_path / "f"))
+        rejected = st.rejected_rows(spark, "fundamentals", str(tmp_path / "f"))
+        assert rejected.exceptAll(made_up).count() == 0 and rejected.count() == 2
+        assert st.readable_fundamentals(fund).count() + rejected.count() == fund.count()
+        assert loaded.exceptAll(st.statements_frame(fund)).count() == 0
+        parsed = st.load_filings(spark, str(tmp_path), str(tmp_path / "c"))
+        refused = st.rejected_rows(spark, "filings", str(tmp_path / "c"))
+        assert parsed.count() == filings.distinct().count()
+        unread = parsed.where("firm_id is null or filed_date is null").select("filing_id")
+        assert {r[0] for r in unread.collect()} == {r.filing_id for r in refused.collect()} != set()
+        assert refused.exceptAll(filings).count() == 0
+
+
 def test_latest_version_and_quarantine(spark):
     raw = _raw_statements(spark, [
         ("000005", "2010-12-31", None, {"at": 1.0}),
@@ -121,8 +143,7 @@ def test_latest_version_and_quarantine(spark):
         ("000005", "2010-12-31", "2011-09-01", {"at": 3.0}),
         ("00000X", "2010-12-31", None, {"at": 4.0}),
     ])
-    good, quarantine = st.split_fundamentals(raw)
-    assert quarantine.count() == 1
+    assert st.readable_fundamentals(raw).count() == 3
     r = st.statements_frame(raw).collect()
     assert len(r) == 1 and r[0]["at"] == 3.0
 
