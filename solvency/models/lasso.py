@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from solvency.models.logistic import ConvergenceError
 from solvency.models.moments import Moments, merge_all
 
 ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
@@ -56,6 +57,9 @@ def coordinate_descent(G: np.ndarray, c: np.ndarray, alpha: float, tol: float =
         for _ in range(max_sweeps):
             if sweep(active) < tol:
                 break
+    # Rounding can keep the last changes above ``tol``; the optimality conditions tell.
+    if kkt_violation(G[np.ix_(usable, usable)], c[usable], b[usable], alpha) > 1e-6 * (1 + np.abs(c).max(initial=0.0)):
+        raise ConvergenceError(f"the Lasso fit with penalty {alpha} stopped before its optimum")
     return b
 
 

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from solvency.session import materialize
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ended before it reached its optimum."""
+
+
 def linear_predictor(features: Sequence[str], intercept, coefs) -> Column:
     z = F.lit(float(intercept))
     for c, b in zip(features, coefs):
@@ -141,12 +145,17 @@ def newton(df: DataFrame, features: Sequence[str], label: str, group: str | None
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float = 1.0):
-    """Fit one model; returns (intercept, slopes as an array, n)."""
+    """Fit one model; returns (intercept, slopes as an array, n).
+
+    Raises ``ConvergenceError`` where the steps ended before the optimum.
+    """
     rows = materialize(df.select(*features, F.col(label).cast("double").alias("_label")))
     res = newton(rows, features, "_label", None, C).get(0)
     if res is None:
         raise ValueError("no training rows")
-    b0, b, n_rows, _ = res
+    b0, b, n_rows, converged = res
+    if not converged:
+        raise ConvergenceError(f"the logistic fit on {n_rows} rows stopped before its optimum")
     return b0, b, n_rows
 
 
@@ -154,4 +163,8 @@ def fit_logistic_groups(df: DataFrame, features: Sequence[str], label: str, grou
                         C: float = 1.0) -> dict:
     """One model per value of ``group``, fitted together."""
     rows = materialize(df.select(group, *features, label))
-    return newton(rows, features, label, group, C)
+    fits = newton(rows, features, label, group, C)
+    unfinished = [g for g, (*_, converged) in fits.items() if not converged]
+    if unfinished:
+        raise ConvergenceError(f"logistic fits stopped before their optimum: {unfinished}")
+    return fits

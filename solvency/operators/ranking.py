@@ -148,6 +148,18 @@ def row_positions(df: DataFrame, order_cols: Sequence[str], name: str = "positio
     return out.withColumn(name, (F.col("_one") - 1).cast("long")).drop("_one")
 
 
+def shared_ranks(df: DataFrame, score: str, name: str = "rank") -> DataFrame:
+    """Add 1 + the number of rows with a higher ``score``; equal scores share a rank.
+
+    Counts each distinct score and sums the counts, so no task sees all rows.  A
+    missing score has no rank.
+    """
+    counts = materialize(df.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("_score")).agg(F.count(F.lit(1)).alias("_rows")))
+    above = running_sum(counts, [], ["_score"], {"_upto": F.col("_rows")}, descending=True).select(
+        "_score", (F.col("_upto") - F.col("_rows") + 1).cast("long").alias(name))
+    return df.join(above, F.col(score) == F.col("_score"), "left").drop("_score")
+
+
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float],
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Linearly interpolated quantiles per group, exactly, at any size.

@@ -305,26 +305,26 @@ def selection_rows(panel_df: DataFrame, backfill: bool = True, full_sample: bool
 
 
 def select_variables_lasso(spark: SparkSession, tables_dir: str, alpha: float = 0.1,
-                           backfill: bool = True, full_sample: bool = True) -> DataFrame:
+                           backfill: bool = True, full_sample: bool = True,
+                           split_date: str = SPLIT_DATE, years: int = TRAIN_YEARS) -> DataFrame:
     """Fixed-penalty linear Lasso of the 0/1 label on the unscaled features
-    (on the full sample by default); one row per feature with its coefficient."""
-    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample)
+    (on the full sample by default, else on the ``years`` before ``split_date``);
+    one row per feature with its coefficient."""
+    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample, split_date, years)
     m = group_moments(rows, FEATURES, "defaulted")[None]
     _, b = lasso.fit_unscaled(m, alpha)
     out = [(f, float(v), bool(v != 0)) for f, v in zip(FEATURES, b)]
     return spark.createDataFrame(out, "feature string, coefficient double, selected boolean")
 
 
-def lasso_cv_select(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS,
-                    folds: int = 5, backfill: bool = True, full_sample: bool = True) -> DataFrame:
-    """Tune the Lasso penalty by 5-fold contiguous cross-validation.
+def tune_lasso(rows: DataFrame, alphas=lasso.ALPHAS, folds: int = 5):
+    """Tune the penalty by contiguous cross-validation and refit on all rows.
 
-    The assembled rows are cached; row positions in (firm, publication,
-    period) order give the folds; two passes build each fold's moments, and
-    all 31 fits (6 alphas x 5 folds, plus the refit) run from them.
+    The rows are cached; row positions in (firm, publication, period) order give
+    the folds; two passes build each fold's moments, and all fits run from them.
+    Returns the (alpha, mean error) pairs, the best alpha and the refit's moments.
     """
-    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     if n < folds:
         rows.unpersist()
@@ -334,8 +334,17 @@ def lasso_cv_select(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS,
     parts = group_moments(with_fold, FEATURES, "defaulted", group="fold")
     rows.unpersist()
     scores = lasso.cross_validate(parts, alphas)
-    best = min(scores, key=lambda t: (t[1], t[0]))[0]
-    _, beta = lasso.fit_standardized(merge_all(parts.values()), best)
+    return scores, min(scores, key=lambda t: (t[1], t[0]))[0], merge_all(parts.values())
+
+
+def lasso_cv_select(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS,
+                    folds: int = 5, backfill: bool = True, full_sample: bool = True,
+                    split_date: str = SPLIT_DATE, years: int = TRAIN_YEARS) -> DataFrame:
+    """Mean held-out error at each Lasso penalty, and the features that a refit
+    with the best one keeps (rows as in ``select_variables_lasso``)."""
+    rows = selection_rows(panel(spark, tables_dir), backfill, full_sample, split_date, years)
+    scores, best, moments = tune_lasso(rows, alphas, folds)
+    _, beta = lasso.fit_standardized(moments, best)
     chosen_names = sorted(f for f, v in zip(FEATURES, beta) if v != 0)
     out = [(a, mse, a == best, chosen_names if a == best else None) for a, mse in scores]
     schema = T.StructType([T.StructField("alpha", T.DoubleType()), T.StructField("mean_mse", T.DoubleType()),
@@ -391,28 +400,38 @@ def market_features_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosted trees
 
-def fit_boosted_trees(spark: SparkSession, tables_dir: str, max_iter: int = 30,
-                      max_depth: int = 3, seed: int = 7) -> DataFrame:
-    """Gradient-boosted tree classifier of default on the 50 panel features
-    (filled forward within firm, complete cases), trained on the point-in-time
-    training window and scoring the test statements."""
+def score_with_trees(rows: DataFrame, features: Sequence[str] = FEATURES, max_iter: int = 30,
+                     max_depth: int = 3, seed: int = 7) -> DataFrame:
+    """Add the probability of default ``p`` by boosted trees fitted on the train rows.
+
+    Every row gets one, whatever it lacks: each feature has a second one that
+    tells where it is missing, so trees can split there.  The trees' margin is turned
+    into a probability by a logistic fit on the train rows.  ``p`` is missing where
+    the train rows lack a class.
+    """
     from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    rows = split_frame(selection_rows(panel(spark, tables_dir), backfill=False))
-    rows = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-                       .withColumn("label", F.col("defaulted").cast("double")))
+    values = [F.coalesce(F.col(c), F.lit(0.0)) for c in features]
+    gaps = [F.col(c).isNull().cast("double") for c in features]
+    rows = materialize(rows.withColumn("_features", array_to_vector(F.array(*values, *gaps)))
+                       .withColumn("_label", F.col("defaulted").cast("double")))
     train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    if train.select("label").distinct().count() < 2:
-        out = test.select("firm_id", "period_end", "defaulted", F.lit(None).cast("double").alias("p"))
-    else:
-        model = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=seed).fit(train)
-        out = model.transform(test).select(
-            "firm_id", "period_end", "defaulted",
-            vector_to_array("probability")[1].alias("p"))
-    return out
+    if train.select("_label").distinct().count() < 2:
+        return rows.drop("_features", "_label").withColumn("p", F.lit(None).cast("double"))
+    trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=max_iter, maxDepth=max_depth, seed=seed).fit(train)
+    scored = trees.transform(rows).withColumn("_margin", vector_to_array("rawPrediction")[1])
+    b0, b, _ = fit_logistic(scored.where(F.col("split") == "train"), ["_margin"], "_label")
+    scored = scored.withColumn("p", probability(linear_predictor(["_margin"], b0, b)))
+    return scored.select(*[c for c in rows.columns if not c.startswith("_")], "p")
+
+
+def fit_boosted_trees(spark: SparkSession, tables_dir: str, split_date: str = SPLIT_DATE,
+                      years: int = TRAIN_YEARS) -> DataFrame:
+    """Boosted trees' probability of default for every test statement of the
+    point-in-time split, from the 50 panel features, missing ones included."""
+    scored = score_with_trees(split_frame(panel(spark, tables_dir), split_date, years))
+    return scored.where(F.col("split") == "test").select("firm_id", "period_end", "defaulted", "p")
 
 
 def lasso_path(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS) -> DataFrame:
