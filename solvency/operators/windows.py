@@ -80,6 +80,26 @@ def statement_validity(df: DataFrame, keys: Sequence[str] = ("firm_id",),
     return out
 
 
+def trailing_deviation(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], rows: int,
+                       least: int, name: str) -> DataFrame:
+    """Population standard deviation of ``value`` over the last ``rows`` rows up to each row.
+
+    Counts, sums and sums of squares run over each entity once, and a window is the
+    difference of two of them, so its length costs nothing.  Missing values don't
+    count; with fewer than ``least`` values the result is missing.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.coalesce(F.col(value), F.lit(0.0))
+    sums = {"_n": F.count(value), "_s": F.sum(x), "_q": F.sum(x * x)}
+    out = df.withColumns({c: total.over(upto) for c, total in sums.items()})
+    out = out.withColumns({f"{c}w": F.col(c) - F.coalesce(F.lag(c, rows).over(w), F.lit(0)) for c in sums})
+    mean = F.col("_sw") / F.col("_nw")
+    deviation = F.sqrt(F.greatest(F.col("_qw") / F.col("_nw") - mean * mean, F.lit(0.0)))
+    return (out.withColumn(name, F.when(F.col("_nw") >= max(1, least), deviation))
+            .drop(*sums, *(f"{c}w" for c in sums)))
+
+
 def log_returns(df: DataFrame, keys: Sequence, order: Sequence, price: str = "price",
                 name: str = "log_ret") -> DataFrame:
     """ln(price / previous price) within each group; NULL when either price is

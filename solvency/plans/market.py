@@ -243,9 +243,10 @@ def default_distance_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir))
 
 
-def distance_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
-                   mu: str = "r") -> DataFrame:
-    """Closed-form (naive) Merton distance to default over one year.
+def with_distance(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
+                  mu: str = "r") -> DataFrame:
+    """Add the closed-form (naive) Merton distance to default over one year:
+    D, sV, DD and pd.
 
     sV = E/(E+D) sE + D/(E+D) (0.05 + 0.25 sE);
     DD = (ln((E+D)/D) + mu - sV^2/2) / sV;  pd = N(-DD).
@@ -259,11 +260,16 @@ def distance_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E
     dd = F.when(ok, dd)
     # DD first, then its probability from the column: the normal CDF refers
     # to its argument many times, so it should not inline the DD formula.
-    out = inputs.select("firm_id", "security_id", "date", "E", D.alias("D"),
-                        sV.alias("sV"), dd.alias("DD"))
+    out = inputs.withColumns({"D": D, "sV": sV, "DD": dd})
     return out.withColumn("pd", normal_cdf(-F.col("DD")))
 
 
+def distance_frame(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
+                   mu: str = "r") -> DataFrame:
+    return with_distance(inputs, dp, sigma, mu).select(
+        "firm_id", "security_id", "date", "E", "D", "sV", "DD", "pd")
+
+
 def distance_to_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance_frame(default_distance_inputs(spark, tables_dir))
 
