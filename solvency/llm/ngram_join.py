@@ -30,6 +30,8 @@ STAR_ROUNDS = 2
 #: Lists of ids up to this length are broadcast; longer ones are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
 
+#: Words are remembered with their hashes up to this number and length.
+KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 40
 WORDS: dict[bytes, int] = {}
 
 
@@ -38,10 +40,12 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     try:
         return np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
     except KeyError:
-        if len(WORDS) > 1_000_000:
+        new = {w: xxhash.xxh64_intdigest(w) for w in set(words).difference(WORDS)}
+        found = np.fromiter((new[w] if w in new else WORDS[w] for w in words), np.uint64, len(words))
+        if len(WORDS) > KNOWN_WORDS:
             WORDS.clear()
-        WORDS.update((w, xxhash.xxh64_intdigest(w)) for w in set(words).difference(WORDS))
-        return np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
+        WORDS.update((w, h) for w, h in new.items() if len(w) <= KNOWN_LENGTH)
+        return found
 
 
 def ngram_set(text: str | None, size: int) -> np.ndarray:
@@ -74,6 +78,12 @@ def parity_sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def node_of(grams: np.ndarray) -> int:
+    """The number that stands for all documents with this set."""
+    import xxhash
+    return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).astype(np.int64))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
 
@@ -118,19 +128,18 @@ def frequent_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's set in short: its size, digest, histogram, parity sketch and rare-first prefix."""
+    """Each document's set in short: its number, size, histogram, parity sketch and rare-first prefix."""
     grams, often = frequent_ngrams(docs, size)
 
     def run(batches):
         import pyarrow as pa
-        import xxhash
 
         def rows():
             for doc, text in rows_of(batches, "doc", "text"):
                 own = ngram_set(text, size)
                 count = len(own)
                 if not count:
-                    yield doc, 0, None, None, None, []
+                    yield doc, None, 0, None, None, []
                     continue
                 rank = np.zeros(count, np.int64)
                 if len(grams):
@@ -138,15 +147,14 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     rank = np.where(grams[at] == own, often[at], 0)
                 prefix = own[np.lexsort((own, rank))[:count - -(-percent * count // 100) + 1]]
                 parts = np.bincount((own >> np.uint64(7)) % np.uint64(PARTS), minlength=PARTS)
-                yield (doc, count, xxhash.xxh128_digest(own.tobytes()), parts.tolist(), parity_sketch(own),
-                       prefix.view(np.int64))
+                yield doc, node_of(own), count, parts.tolist(), parity_sketch(own), prefix.view(np.int64)
 
         yield from batches_of(rows(), pa.schema([
-            ("doc", pa.int64()), ("n", pa.int32()), ("digest", pa.binary()),
+            ("doc", pa.int64()), ("node", pa.int64()), ("n", pa.int32()),
             ("parts", pa.list_(pa.int32())), ("odd", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))]))
 
     return _texts(docs).mapInArrow(
-        run, "doc long, n int, digest binary, parts array<int>, odd array<long>, prefix array<long>")
+        run, "doc long, node long, n int, parts array<int>, odd array<long>, prefix array<long>")
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -154,34 +162,53 @@ def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int,
+def _sent(ids: DataFrame) -> DataFrame:
+    """Saved ids, marked for broadcasting if they are few, so that what they are joined with stays in place."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _nodes(pairs: DataFrame, folder: str, name: str) -> DataFrame:
+    return _sent(_saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), folder, name))
+
+
+def enough(percent: int, shared: str, sizes: str) -> str:
+    """Whether sets of these ``sizes`` together are similar if they share so many n-grams."""
+    return f"{100 + percent} * ({shared}) >= {percent} * ({sizes})"
+
+
+#: In how many n-grams two sets differ at least, by their parity sketches.
+DIFFERING = "aggregate(zip_with(%s, %s, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+
+
+def _verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, percent: int,
               folder: str, name: str) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    enough = f"{100 + percent} * %s >= {percent} * (na + nb)"
-    side = profiles.select("doc", "n", "parts")
-    pairs = (pairs.join(side.toDF("a", "na", "pa"), "a").join(side.toDF("b", "nb", "pb"), "b")
-             .where(enough % "aggregate(zip_with(pa, pb, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
-             .select("a", "b", "na", "nb"))
-    pairs = _saved(pairs, folder, f"{name}-candidates")
-    # The most that two sets share, by their sketches; sketches of different lengths tell nothing.
-    sketch = profiles.select("doc", "odd")
-    differing = "aggregate(zip_with(oa, ob, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
-    pairs = (pairs.join(sketch.toDF("a", "oa"), "a").join(sketch.toDF("b", "ob"), "b")
-             .where(f"size(oa) <> size(ob) or {enough % f'(na + nb - {differing}) / 2'}")
+    side = _saved(heads.select("node", "n", "parts", "odd").join(_nodes(pairs, folder, f"{name}-nodes"), "node"), folder, f"{name}-sides")
+    overlap = "aggregate(zip_with(pa, pb, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    # Sketches of different lengths tell nothing.
+    pairs = (pairs.join(side.toDF("a", "na", "pa", "oa"), "a").join(side.toDF("b", "nb", "pb", "ob"), "b")
+             .where(enough(percent, overlap, "na + nb"))
+             .where(f"size(oa) <> size(ob) or {enough(percent, f'(na + nb - {DIFFERING % ('oa', 'ob')}) / 2', 'na + nb')}")
              .select("a", "b", "na", "nb"))
     pairs = _saved(pairs, folder, f"{name}-pairs")
-    ids = _saved(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), folder, f"{name}-ids")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    wanted = _saved(heads.select("node", "doc").join(_nodes(pairs, folder, f"{name}-left"), "node"), folder, f"{name}-docs")
 
     def sets(batches):
         import pyarrow as pa
-        yield from batches_of(((doc, ngram_set(text, size).view(np.int64)) for doc, text in rows_of(batches, "doc", "text")),
-                              pa.schema([("doc", pa.int64()), ("grams", pa.list_(pa.int64()))]), 128)
 
-    whole = _saved(_texts(docs).join(ids, "doc").mapInArrow(sets, "doc long, grams array<long>")
-                   .dropDuplicates(["doc"]), folder, f"{name}-sets")
+        def rows():
+            for node, text in rows_of(batches, "node", "text"):
+                own = ngram_set(text, size)
+                # Another document may have the same id.
+                if len(own) and node_of(own) == node:
+                    yield node, own.view(np.int64)
+
+        yield from batches_of(rows(), pa.schema([("node", pa.int64()), ("grams", pa.list_(pa.int64()))]), 128)
+
+    texts = _texts(docs).alias("t").join(_sent(wanted).alias("w"), F.col("t.doc").eqNullSafe(F.col("w.doc"))).select("node", "text")
+    whole = _saved(texts.mapInArrow(sets, "node long, grams array<long>").dropDuplicates(["node"]), folder, f"{name}-sets")
     return (pairs.join(whole.toDF("a", "ga"), "a").join(whole.toDF("b", "gb"), "b")
-            .where(enough % "size(array_intersect(ga, gb))").select("a", "b"))
+            .where(enough(percent, "size(array_intersect(ga, gb))", "na + nb")).select("a", "b"))
 
 
 def connected(edges: DataFrame, folder: str, name: str) -> DataFrame:
@@ -211,50 +238,58 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     Two documents link where their sets of ``size``-word n-grams share at least
     ``percent`` of their union; the component is the smallest id reachable by
-    links.  Missing and empty texts link with nothing.
+    links.  Missing and empty texts link with nothing.  Repeated rows, and different
+    texts with one id, are documents of their own.  So are rows without an id, whose
+    component is missing only if they link with no document that has one.
     """
     folder = run_path(docs.sparkSession, "ngram-join")
-    profiles = _saved(_profiles(docs, size, percent), folder, "profiles")
-    alike = _saved(profiles.where("n > 0").groupBy("digest").agg(F.min("doc").alias("first")), folder, "classes")
-    # A class of equal sets is compared through its smallest id.
-    heads = _saved(profiles.join(alike.select(F.col("first").alias("doc")), "doc", "left_semi").where("n > 0"),
-                   folder, "heads")
-    rows = heads.select("doc", "n", F.posexplode("prefix").alias("pos", "gram"))
+    # Documents with equal sets are one node, compared through one of them.
+    profiles = _saved(_profiles(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), folder, "profiles")
+    nodes = _saved(profiles.where("n > 0").groupBy("node").agg(F.min("doc").alias("first"), F.min(
+        F.struct(F.col("doc").isNull(), "doc", "row")).alias("head")).select("node", "first", "head.row"), folder, "nodes")
+    copies = _saved(profiles.where("n > 0").select("row").join(nodes, "row", "left_anti"), folder, "copies")
+    heads = profiles.where("n > 0").join(_sent(copies), "row", "left_anti")
+
+    rows = heads.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1").select("gram")
     rows = _saved(rows.join(shared, "gram"), folder, "shared")
     # A copy's own changes leave n-grams that nobody shares; the most typical document has fewest.
     own_grams = F.first("n") - F.ceil(F.first("n") * percent / 100) + 1 - F.count("*")
-    typical = _saved(rows.groupBy("doc").agg(own_grams.cast("int").alias("odd")), folder, "typical")
-    groups = _saved(typical.select("doc", F.col("doc").alias("component")), folder, "groups-0")
+    typical = _saved(rows.groupBy("node").agg(own_grams.cast("int").alias("odd")), folder, "typical")
+    own = rows.join(typical, "node").withColumn("component", F.col("node"))
+    links = seen = labels = None
     for number in range(STAR_ROUNDS + 1):
-        own = rows.join(groups, "doc")
+        if number:
+            # Lists whose documents are all in one component by now are done.
+            own = own.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("label", "node")).drop("label")
+            mixed = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("shortest"))
+            # A document that has too few n-grams left even for the shortest of the others pairs with none.
+            own = _saved(own.join(mixed.where("x < y").select("gram", "shortest"), "gram")
+                         .where(enough(percent, "n - pos", "n + shortest")).drop("shortest"), folder, f"apart-{number}")
+        columns = ["node", "component", "n", "pos"]
+        likely = f"100 * least(n, n2) >= {percent} * greatest(n, n2) and " + enough(percent, "least(n - pos, n2 - pos2)", "n + n2")
         if number < STAR_ROUNDS:
-            order = F.struct(F.col("odd") if number == 0 else F.lit(0), F.xxhash64("doc", F.lit(number)))
-            hubs = own.join(typical, "doc").groupBy("gram").agg(F.min(F.struct(order, "doc", "component", "n", "pos")).alias("hub"))
-            other = hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}2") for c in ("doc", "component", "n", "pos")))
-            apart = F.expr("component <> component2")
+            order = F.struct(F.col("odd") if number == 0 else F.lit(0), F.xxhash64("node", F.lit(number)))
+            hubs = own.groupBy("gram").agg(F.min(F.struct(order, *columns)).alias("hub"))
+            found = own.join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}2") for c in columns)), "gram").where(
+                f"component <> component2 and {likely}")
         else:
-            mixed = own.groupBy("gram").agg(
-                F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("shortest"))
-            # A document that has too few n-grams left even for the shortest of the others pairs with none.
-            own = (own.join(mixed.where("x < y").select("gram", "shortest"), "gram")
-                   .where(f"{100 + percent} * (n - pos) >= {percent} * (n + shortest)").drop("shortest"))
-            own = _saved(own, folder, "apart")
-            other = own.select("gram", *(F.col(c).alias(f"{c}2") for c in ("doc", "component", "n", "pos")))
-            apart = F.expr("component <> component2 and doc < doc2")
+            few = _nodes(own.select(F.col("node").alias("a"), F.col("node").alias("b")), folder, "apart-nodes")
+            sketches = _saved(heads.select("node", F.col("odd").alias("bits")).join(few, "node"), folder, "apart-sketches")
+            last = own.join(sketches, "node").select("gram", "bits", *columns)
+            found = last.join(last.select("gram", *(F.col(c).alias(f"{c}2") for c in ("bits", *columns))), "gram").where(
+                f"node < node2 and component <> component2 and {likely} and (size(bits) <> size(bits2) or "
+                + enough(percent, f"(n + n2 - {DIFFERING % ('bits', 'bits2')}) / 2", "n + n2") + ")")
         # A pair is found at the first n-gram they share too, and all others follow it in both.
-        room = "least(n - pos, n2 - pos2)"
-        pairs = own.join(other, "gram").where(apart).where(
-            f"100 * least(n, n2) >= {percent} * greatest(n, n2) and {100 + percent} * ({room}) >= {percent} * (n + n2)")
-        pairs = pairs.select(F.least("doc", "doc2").alias("a"), F.greatest("doc", "doc2").alias("b")).distinct()
-        links = _verified(pairs, heads, docs, size, percent, folder, f"round-{number}")
-        edges = (links.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b")
-                 .select(F.col("x").alias("a"), F.col("y").alias("b")))
-        merged = connected(edges, folder, f"round-{number}").toDF("component", "label")
-        groups = _saved(groups.join(merged, "component", "left")
-                        .select("doc", F.coalesce("label", "component").alias("component")), folder, f"groups-{number + 1}")
-    classes = alike.join(groups.toDF("first", "component"), "first", "left").select(
-        "digest", F.coalesce("component", "first").alias("component"))
-    return profiles.select("doc", "n", "digest").join(classes, "digest", "left").select(
+        pairs = found.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+        pairs = _saved(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), folder, f"found-{number}")
+        seen = pairs if seen is None else seen.union(pairs)
+        new = _saved(_verified(pairs, heads, docs, size, percent, folder, f"round-{number}"), folder, f"links-{number}")
+        links = new if links is None else links.union(new)
+        labels = connected(links, folder, f"round-{number}").withColumnRenamed("doc", "node")
+    linked = labels.join(nodes.select("node", "first"), "node")
+    linked = linked.join(linked.groupBy("label").agg(F.min("first").alias("component")), "label").select("node", "component")
+    named = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "first").alias("component"))
+    return profiles.select("doc", "n", "node").join(named, "node", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"),
         F.coalesce("component", "doc").alias("component_id"))

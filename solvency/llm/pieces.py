@@ -55,12 +55,17 @@ def split_spaced(text: str) -> list[str]:
     return pieces
 
 
+#: In texts without blanks a piece can be a whole line.
+LONGEST_KNOWN = 40
+
+
 class PieceEncoder:
     """Encodes texts to little-endian id bytes of ``width`` 2 or 4 per token.
 
     ``mark`` is a text of one token that keeps its neighbours apart; new
     pieces are joined by it, so that the library gets few long strings.  At
-    most ``room`` pieces are remembered; later ones are encoded when they occur.
+    most ``room`` pieces of up to ``LONGEST_KNOWN`` characters are remembered, under
+    300 MB in all; others are encoded when they occur.
     """
 
     def __init__(self, tokenizer, split, mark: str, width: int = 4, room: int = 900_000):
@@ -96,10 +101,10 @@ class PieceEncoder:
             return b"".join(map(self.known.__getitem__, pieces))
         except KeyError:
             new = self._encode_new(set(pieces).difference(self.known))
+            ids = b"".join([new[p] if p in new else self.known[p] for p in pieces])
             if len(self.known) < self.room:
-                self.known.update(new)
-                return b"".join(map(self.known.__getitem__, pieces))
-            return b"".join([self.known.get(p) or new.get(p, b"") for p in pieces])
+                self.known.update((p, i) for p, i in new.items() if len(p) <= LONGEST_KNOWN)
+            return ids
 
 
 @lru_cache(maxsize=1)

@@ -208,6 +208,26 @@ def test_links_match_all_pairs(docs, nothing, size, percent):
     assert ngram_join.link(nothing).count() == 0
 
 
+def test_links_of_repeated_and_missing_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (5, "quite another text about nothing at all"), (5, text), (None, text + " end"), (None, "alone in the whole wide world"),
+            (7, "quite another text about nothing at all"), (9, text), (None, None)]
+    got = ngram_join.link(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=str) == sorted(
+        [(5, 5), (5, 5), (5, 5), (None, 5), (None, None), (7, 5), (9, 5), (None, None)], key=str)
+
+
+def test_long_pieces_are_not_remembered():
+    """Texts without blanks are single pieces; these are drawn by chance."""
+    draw, encoder = random.Random(6), byte_encoder(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(2000)) for _ in range(50)]
+    for text in texts:
+        encoder.encode(text)
+        ngram_join.ngram_set(text, 5)
+    assert sum(len(p) for p in encoder.known if p in texts) == 0
+    assert not {t.encode() for t in texts} & ngram_join.WORDS.keys()
+
+
 def test_sketches_never_differ_more_than_their_sets():
     draw = np.random.default_rng(3)
     for size in (1, 40, 1500, 7000):
