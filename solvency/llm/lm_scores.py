@@ -22,6 +22,8 @@ from solvency.session import run_path
 #: Bigrams that make up this share of all tokens are broadcast: at most 1 / COMMON_SHARE.
 #: The others are too rare to burden one task of a join.
 COMMON_SHARE = 1e-6
+#: Up to so many target ids are sent to every worker; more are joined by a shuffle.
+BROADCAST_TARGETS = 5_000_000
 NAMES = ["key", "row", "times", "doc_id", "target", "background"]
 #: Weight of the unigram in a context's distribution, in tokens.
 SMOOTHING = 50.0
@@ -117,7 +119,10 @@ def score(docs: DataFrame, targets: DataFrame, tokenizer_path: str, vocabulary:
     folder = run_path(spark, "bigrams")
     encode(docs, tokenizer_path).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/ids")
     encoded = spark.read.schema("doc_id long, ids binary, row long").parquet(f"{folder}/ids")
-    chosen = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().write.parquet(f"{folder}/targets")
+    chosen = spark.read.schema("doc_id long").parquet(f"{folder}/targets").withColumn("target", F.lit(True))
+    if chosen.count() <= BROADCAST_TARGETS:
+        chosen = F.broadcast(chosen)  # Then no document's ids move.
     count_bigrams(encoded.join(chosen, "doc_id", "left"), size).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("bigram long, n_all long, n_target long").parquet(f"{folder}/counts")
 

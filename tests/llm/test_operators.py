@@ -277,8 +277,23 @@ def test_models_tell_held_out_documents(spark, mid_dir, nothing):
 def test_few_labels_among_many_documents_are_all_drawn(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "concat('word', id) as text", "'en' as lang", "'s' as source", "9L as n_chars")
     labels = spark.range(0, 3000, 150).selectExpr("id as doc_id", "cast(id % 300 = 0 as int) as quality", "0 as toxic")
-    found = collections.Counter(good for _, _, good in cotraining.draw_sample(docs, labels, rows=30))
+    drawn = cotraining.draw_sample(docs.union(docs), labels, rows=30).collect()
+    found = collections.Counter(r.good for r in drawn)
     assert (found[0], found[1]) == (10, 10) and found[None] > 0
+    assert collections.Counter(r.good for r in drawn if r.held) == {0: 2, 1: 2}
+
+
+def test_both_views_learn_from_each_other():
+    """Two made-up views, each of which sees the class through noise of its own."""
+    draw = np.random.default_rng(5)
+    truth = draw.integers(0, 2, 3000)
+    views = [(draw.random((3000, 12)) < np.where(truth[:, None] == 1, high, 0.4)).astype(np.float32) for high in (0.7, 0.55)]
+    good = np.where(np.arange(3000) < 60, truth, -1)
+    _, lessons = cotraining.co_train(views, good, good >= 0)
+    for lesson in lessons:
+        passed = np.flatnonzero((good < 0) & (lesson >= 0))
+        assert 0 < (lesson[passed] == 0).sum() and 0 < (lesson[passed] == 1).sum() and len(passed) <= 3 * (60 * cotraining.PASSED_ON + 2)
+        assert (lesson[passed] == truth[passed]).mean() > 0.75
 
 
 @pytest.mark.parametrize("common_share", [1e-6, 5e-3, 2.0])
