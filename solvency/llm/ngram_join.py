@@ -78,6 +78,11 @@ def parity_sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def short_sketch(odd: np.ndarray) -> np.ndarray:
+    """The parity sketch of the same set with 512 parts, whatever the set's size."""
+    return np.bitwise_xor.reduce(odd.reshape(-1, 8), axis=0)
+
+
 def node_of(grams: np.ndarray) -> int:
     """The number that stands for all documents with this set."""
     import xxhash
@@ -139,7 +144,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 own = ngram_set(text, size)
                 count = len(own)
                 if not count:
-                    yield doc, None, 0, None, None, []
+                    yield doc, None, 0, None, None, None, []
                     continue
                 rank = np.zeros(count, np.int64)
                 if len(grams):
@@ -147,14 +152,15 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     rank = np.where(grams[at] == own, often[at], 0)
                 prefix = own[np.lexsort((own, rank))[:count - -(-percent * count // 100) + 1]]
                 parts = np.bincount((own >> np.uint64(7)) % np.uint64(PARTS), minlength=PARTS)
-                yield doc, node_of(own), count, parts.tolist(), parity_sketch(own), prefix.view(np.int64)
+                odd = parity_sketch(own)
+                yield doc, node_of(own), count, parts.tolist(), odd, short_sketch(odd), prefix.view(np.int64)
 
         yield from batches_of(rows(), pa.schema([
             ("doc", pa.int64()), ("node", pa.int64()), ("n", pa.int32()),
-            ("parts", pa.list_(pa.int32())), ("odd", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))]))
+            ("parts", pa.list_(pa.int32())), ("odd", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))]))
 
     return _texts(docs).mapInArrow(
-        run, "doc long, node long, n int, parts array<int>, odd array<long>, prefix array<long>")
+        run, "doc long, node long, n int, parts array<int>, odd array<long>, bits array<long>, prefix array<long>")
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -275,11 +281,11 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                 f"component <> component2 and {likely}")
         else:
             few = _nodes(own.select(F.col("node").alias("a"), F.col("node").alias("b")), folder, "apart-nodes")
-            sketches = _saved(heads.select("node", F.col("odd").alias("bits")).join(few, "node"), folder, "apart-sketches")
+            sketches = _saved(heads.select("node", "bits").join(few, "node"), folder, "apart-sketches")
             last = own.join(sketches, "node").select("gram", "bits", *columns)
             found = last.join(last.select("gram", *(F.col(c).alias(f"{c}2") for c in ("bits", *columns))), "gram").where(
-                f"node < node2 and component <> component2 and {likely} and (size(bits) <> size(bits2) or "
-                + enough(percent, f"(n + n2 - {DIFFERING % ('bits', 'bits2')}) / 2", "n + n2") + ")")
+                f"node < node2 and component <> component2 and {likely} and "
+                + enough(percent, f"(n + n2 - {DIFFERING % ('bits', 'bits2')}) / 2", "n + n2"))
         # A pair is found at the first n-gram they share too, and all others follow it in both.
         pairs = found.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
         pairs = _saved(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), folder, f"found-{number}")

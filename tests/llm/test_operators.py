@@ -238,6 +238,8 @@ def test_sketches_never_differ_more_than_their_sets():
             assert len(a) == len(b)
             differing = sum(((int(x) ^ int(y)) % 2**64).bit_count() for x, y in zip(a, b))
             assert differing <= len(set(base.tolist()) ^ set(other.tolist()))
+            short = sum(((int(x) ^ int(y)) % 2**64).bit_count() for x, y in zip(*map(ngram_join.short_sketch, (a, b))))
+            assert short <= differing
 
 
 def test_search_finds_nearest_vectors(spark):
