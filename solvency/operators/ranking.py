@@ -2,10 +2,10 @@
 quantiles and row positions.
 
 A running sum over a whole table is the classic trap: a window without a
-partition puts every row in one task.  ``running_sum`` instead cuts the
-order key into ranges at approximate quantiles, runs the window inside each
-range in parallel, and adds the totals of the earlier ranges, which form a
-small table (groups x buckets) that is broadcast back.
+partition puts every row in one task.  ``running_sum`` instead sorts the rows
+into ranges, as many as the data needs, runs the window inside each range in
+parallel, and adds the totals of the earlier ranges: one small row per range,
+and one more per group.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from solvency.session import materialize
 
-BUCKET = "_rank_bucket"
+RANGE = "_rank_range"
 GROUP = "_rank_group"
-DEFAULT_BUCKETS = 64
 
 
 def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -30,86 +29,52 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
 
 def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                 sum_cols: dict[str, Column], descending: bool = False,
-                buckets: int = DEFAULT_BUCKETS, accuracy: int = 10000) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add inclusive running sums of ``sum_cols`` (name -> expression) in
     the order of ``order_cols`` within each group.
 
     The order must be total within a group (ties would be summed in an
-    arbitrary order).  The first order column must be numeric or a date.
+    arbitrary order).  ``buckets`` fixes the number of ranges; without it, adaptive
+    execution sizes them, up to ``spark.sql.shuffle.partitions``.  The sorted rows are
+    saved once, so that each row keeps its range in all later steps.
     """
-    lead = order_cols[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    if group_cols:
-        groups = list(group_cols)
-        data = df.withColumns({f"_v_{k}": v for k, v in sum_cols.items()})
-        cuts = data.groupBy(*groups).agg(
-            F.percentile_approx(F.col(lead), probs, accuracy).alias("_cuts"))
-        # Groups x buckets cut points: bounded by the parameters, not the data.
-        data = data.join(F.broadcast(cuts), groups, "inner").withColumn(
-            BUCKET, F.size(F.filter("_cuts", lambda c: c < F.col(lead)))).drop("_cuts")
-    else:
-        # One ordering: its buckets - 1 cut points travel as literals.
-        df, groups = _with_group(df, group_cols)
-        data = df.withColumns({f"_v_{k}": v for k, v in sum_cols.items()})
-        found = data.agg(F.percentile_approx(F.col(lead), probs, accuracy)).first()[0] or []
-        cut_values = F.array(*[F.lit(c) for c in found]) if found else F.array().cast(
-            f"array<{dict(data.dtypes)[lead]}>")
-        data = data.withColumn(BUCKET, F.size(F.filter(cut_values, lambda c: c < F.col(lead))))
-    totals = data.groupBy(*groups, BUCKET).agg(
-        *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sum_cols])
-    if group_cols:
-        wb = Window.partitionBy(*groups).orderBy(F.col(BUCKET).desc() if descending else F.col(BUCKET))
-        offsets = totals.select(*groups, BUCKET, *[
-            F.coalesce(F.sum(f"_t_{k}").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias(f"_o_{k}") for k in sum_cols])
-        # Groups x buckets offsets: bounded by the parameters.
-        data = data.join(F.broadcast(offsets), groups + [BUCKET], "inner")
-    else:
-        # At most ``buckets`` totals: offsets are prefix sums passed as literals.
-        rows = sorted(totals.collect(), key=lambda r: r[BUCKET], reverse=descending)
-        running = {k: 0 for k in sum_cols}
-        pairs = {k: [] for k in sum_cols}
-        for r in rows:
-            for k in sum_cols:
-                pairs[k] += [F.lit(r[BUCKET]), F.lit(running[k])]
-                running[k] += r[f"_t_{k}"] or 0
-        data = data.withColumns({
-            f"_o_{k}": F.coalesce(F.element_at(F.create_map(*pairs[k]), F.col(BUCKET)), F.lit(0))
-            if pairs[k] else F.lit(0) for k in sum_cols})
+    data, groups = _with_group(df, group_cols)
     orders = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    w = (Window.partitionBy(*groups, BUCKET).orderBy(*orders)
+    ranges = [*map(F.col, groups), *orders]
+    data = data.repartitionByRange(buckets, *ranges) if buckets else data.repartitionByRange(*ranges)
+    data = materialize(data.withColumns({RANGE: F.spark_partition_id()} | {f"_v_{k}": v for k, v in sum_cols.items()}))
+    earlier = Window.partitionBy(*groups).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (data.groupBy(*groups, RANGE).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sum_cols])
+               .select(*groups, RANGE, *[F.coalesce(F.sum(f"_t_{k}").over(earlier), F.lit(0)).alias(f"_o_{k}")
+                                         for k in sum_cols]))
+    w = (Window.partitionBy(*groups, RANGE).orderBy(*orders)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = data.withColumns({k: F.sum(f"_v_{k}").over(w) + F.col(f"_o_{k}") for k in sum_cols})
-    drop = [f"_v_{k}" for k in sum_cols] + [f"_o_{k}" for k in sum_cols] + [BUCKET]
-    if not group_cols:
-        drop.append(GROUP)
-    return out.drop(*drop)
+    out = data.join(offsets, [*groups, RANGE]).withColumns(
+        {k: F.sum(f"_v_{k}").over(w) + F.col(f"_o_{k}") for k in sum_cols})
+    return out.select(*df.columns, *sum_cols)
 
 
 def label_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: str) -> DataFrame:
-    """Positives and negatives per distinct score (NULL scores ignored).
-
-    Saved once (checkpoint), since the running sums read it several times."""
-    counts = (df.where(F.col(score).isNotNull())
+    """Positives and negatives per distinct score (NULL scores ignored)."""
+    return (df.where(F.col(score).isNotNull())
               .groupBy(*group_cols, score)
               .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
                    F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg")))
-    return materialize(counts)
 
 
 def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """One row per distinct score t: tp and fp = positives and negatives
     scoring >= t, tpr = tp / P and fpr = fp / N (NULL when a class is empty)."""
     counts = label_counts(df, group_cols, score, label)
     cum = running_sum(counts, group_cols, [score], {"tp": F.col("pos"), "fp": F.col("neg")},
                       descending=True, buckets=buckets)
     if group_cols:
-        totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        totals = cum.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
         cum = cum.join(totals, list(group_cols), "inner")
     else:
         # Two class totals: scalars, used as literals rather than joined.
-        t = counts.agg(F.sum("pos"), F.sum("neg")).first()
+        t = cum.agg(F.sum("pos"), F.sum("neg")).first()
         cum = cum.withColumns({"P": F.lit(t[0] or 0), "N": F.lit(t[1] or 0)})
     out = cum.select(
         *group_cols, F.col(score).alias("threshold"), F.col("tp").cast("long").alias("tp"),
@@ -120,7 +85,7 @@ def roc_points(df: DataFrame, score: str, label: str, group_cols: Sequence[str]
 
 
 def auc_by_group(df: DataFrame, group_cols: Sequence[str], score: str, label: str,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Area under the ROC curve per group: the share of (positive, negative)
     pairs where the positive scores higher, ties counting one half.
 
@@ -142,7 +107,7 @@ def auc_by_group(df: DataFrame, group_cols: Sequence[str], score: str, label: st
 
 
 def row_positions(df: DataFrame, order_cols: Sequence[str], name: str = "position",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """0-based position of each row in the total order of ``order_cols``."""
     out = running_sum(df, [], order_cols, {"_one": F.lit(1)}, buckets=buckets)
     return out.withColumn(name, (F.col("_one") - 1).cast("long")).drop("_one")
@@ -154,14 +119,14 @@ def shared_ranks(df: DataFrame, score: str, name: str = "rank") -> DataFrame:
     Counts each distinct score and sums the counts, so no task sees all rows.  A
     missing score has no rank.
     """
-    counts = materialize(df.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("_score")).agg(F.count(F.lit(1)).alias("_rows")))
+    counts = df.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("_score")).agg(F.count(F.lit(1)).alias("_rows"))
     above = running_sum(counts, [], ["_score"], {"_upto": F.col("_rows")}, descending=True).select(
         "_score", (F.col("_upto") - F.col("_rows") + 1).cast("long").alias(name))
     return df.join(above, F.col(score) == F.col("_score"), "left").drop("_score")
 
 
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles per group, exactly, at any size.
 
     Position (count - 1) * q in sorted order, interpolated between the values
@@ -169,11 +134,10 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
     running count locates each needed rank, so no group is ever gathered.
     Columns: group, count, and ``q<index>`` for each requested probability.
     """
-    counts = materialize(long_df.where(F.col(value).isNotNull()).groupBy(group, value).agg(
-        F.count(F.lit(1)).alias("_c")))
+    counts = long_df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     cum = running_sum(counts, [group], [value], {"_cum": F.col("_c")}, buckets=buckets)
     cum = cum.withColumn("_lo_rank", F.col("_cum") - F.col("_c"))
-    n = counts.groupBy(group).agg(F.sum("_c").alias("count"))
+    n = cum.groupBy(group).agg(F.sum("_c").alias("count"))
     targets = []
     for i, q in enumerate(probs):
         h = (F.col("count") - 1) * F.lit(float(q))

@@ -129,8 +129,21 @@ def merge_rows(fresh: DataFrame, gone: DataFrame, on: Sequence[str], path: str,
     if state is not None:
         old = _load(spark, path, state).where(F.col(partition).isin(touched))
         merged = old.join(gone.select(*on), list(on), "left_anti").select(*old.columns).unionByName(fresh.select(*old.columns))
-    versions = (state.versions if state else {}) | _write(merged, path, partition)
-    _switch(spark, path, number + 1, State(state.schema if state else fresh.schema.json(), versions))
+    _put(merged, path, partition, number, state)
+
+
+def _put(df: DataFrame, path: str, partition: str, number: int, state: State | None) -> None:
+    versions = (state.versions if state else {}) | _write(df, path, partition)
+    _switch(df.sparkSession, path, number + 1, State(state.schema if state else df.schema.json(), versions))
+
+
+def put_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replaces whole partitions, those that ``df`` has rows for, and leaves the others.
+
+    Nothing stored is read or rewritten, so the cost follows ``df`` alone.  ``df`` needs
+    the table's columns in the table's order.
+    """
+    _put(df, path, partition, *_read_state(df.sparkSession, path))
 
 
 def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:

@@ -65,3 +65,18 @@ def test_exact_quantiles_match_numpy(spark, data):
         e = np.quantile(vals, [0.1, 0.5, 0.9])
         assert q[g]["count"] == len(vals)
         assert np.allclose([q[g].q0, q[g].q1, q[g].q2], e, rtol=1e-12)
+
+
+def test_ranges_grow_with_the_data(spark):
+    """More shuffle partitions give more ranges, and a group may lie in many of them."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(20_000).withColumn("g", F.when(F.col("id") % 100 == 0, "small").otherwise("large"))
+        out = R.running_sum(rows, ["g"], ["id"], {"n": F.lit(1)}).withColumn("part", F.spark_partition_id())
+        wrong = out.where("n != if(g = 'small', id div 100 + 1, id - id div 100)").count()
+        assert wrong == 0 and out.select("part").distinct().count() > 64
+        assert R.running_sum(rows.where("id < 0"), [], ["id"], {"n": F.lit(1)}).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")

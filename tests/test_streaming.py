@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from solvency.plans import panel as P
-from solvency.sources import tables
+from solvency.sources import schemas, tables
 from solvency.streaming import labels as SL
 from solvency.streaming import prices as SP
 
@@ -65,6 +65,31 @@ def test_volatility_stream_with_repeats_and_restart(spark, odd_dir, tmp_path):
     _check_vol(got, _batch_volatility(spark, odd_dir))
 
 
+def test_a_batch_run_again_counts_once(spark, tmp_path):
+    """A stop between a batch's two writes runs that batch again; late rows reach their year.
+    The prices are made up for the test."""
+    path = str(tmp_path / "stored")
+    first = "1L, 9L, 'x', date'2001-01-02', 5D, 1D, 1D, 1D, 1D, 0.1D"
+    late = "1L, 9L, 'x', date'2001-01-03', 6D, 1D, 1D, 1D, 1D, 0.3D"
+    other = "2L, 9L, 'x', date'2002-01-03', 6D, 1D, 1D, 1D, 1D, cast(null as double)"
+
+    def rows(*values):
+        text = " union all ".join(f"select {v}" for v in values)
+        return spark.sql(text).toDF(*schemas.PRICES.names)
+
+    for batch_id, batch in enumerate([rows(first, first, other), rows(late, first), rows(late, first)]):
+        SP.store_prices(batch, min(batch_id, 1), path)
+    touched = spark.sql("select 1L security_id, 2001 year")
+    got = SP.yearly_volatility(SP.stored_prices_of(spark, path, touched)).collect()
+    assert [(r.security_id, r.year, r.n_prices, r.n_ret) for r in got] == [(1, 2001, 2, 2)]
+    assert math.isclose(got[0].sig_ret, 0.1 * math.sqrt(252))
+
+
+def test_volatility_stream_keeps_no_state(spark, odd_dir, tmp_path):
+    SP.stream_equity_volatility(spark, odd_dir, output=str(tmp_path / "vol"), checkpoint=str(tmp_path / "ck"))
+    assert "offsets" in os.listdir(tmp_path / "ck") and not os.path.exists(tmp_path / "ck" / "state")
+
+
 def test_latest_market_value_stream(spark, odd_dir, tmp_path):
     prices = tables.prices(spark, odd_dir)
     land = str(tmp_path / "landing")
