@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from solvency.llm import cotraining, line_rules, ngram_join, packing
 from solvency.llm.jobs import table
 from solvency.llm.pieces import tokenizer_file
-from solvency.session import run_path
+from solvency.session import materialize, run_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -32,9 +32,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    first = ngram_join.link(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Documents without an id go by a number made from their text, above all usual ids.
+    Of repeated rows, one stays; different texts with one id stay both if that id is the
+    smallest of their groups.
+    """
+    number = F.expr("coalesce(cast(doc_id as long), shiftleft(1L, 62) + pmod(xxhash64(text), shiftleft(1L, 62)))")
+    numbered = docs.withColumn("number", number)
+    linked = ngram_join.link(numbered.select(F.col("number").alias("doc_id"), "text"))
+    first = materialize(linked.where("doc_id = component_id").groupBy(F.col("doc_id").alias("number")).agg(
+        F.count("*").alias("copies")))
+    kept = numbered.join(first.where("copies = 1"), "number", "left_semi").select(*COLUMNS)
+    repeated = first.where("copies > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(numbered.join(repeated, "number", "left_semi").dropDuplicates(["number", "text"]).select(*COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

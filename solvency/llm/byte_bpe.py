@@ -102,25 +102,27 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
 
 
 def decode(encoded: DataFrame, ranks_path: str, key: str = "doc_id", as_text: bool = False) -> DataFrame:
-    """``key``, ``ids`` and the ids' ``bytes``.
+    """``key``, ``ids`` and the ids' ``bytes``, and ``starts`` where ``encoded`` has them.
 
     With ``as_text``, also the bytes as ``text``.  Ids may begin or end within
     a character, as cut sequences do: the bytes are exact, and the text shows a
     replacement character for an incomplete one.
     """
+    kept = ["ids"] + ["starts"] * ("starts" in encoded.columns)
+
     def run(batches):
         import pyarrow as pa
         table = token_bytes(ranks_path)
-        fields = [("key", pa.int64()), ("ids", pa.binary()), ("bytes", pa.binary())]
+        fields = [("key", pa.int64()), *((c, pa.binary()) for c in kept), ("bytes", pa.binary())]
         fields += [("text", pa.string())] * as_text
 
         def rows():
-            for name, ids in rows_of(batches, "key", "ids"):
-                raw = b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                yield (name, ids, raw, raw.decode("utf-8", "replace")) if as_text else (name, ids, raw)
+            for row in rows_of(batches, "key", *kept):
+                raw = b"".join(map(table.__getitem__, np.frombuffer(row[1] or b"", "<u4").tolist()))
+                yield (*row, raw, raw.decode("utf-8", "replace")) if as_text else (*row, raw)
 
         yield from batches_of(rows(), pa.schema(fields))
 
-    schema = "key long, ids binary, bytes binary" + ", text string" * as_text
-    return (encoded.select(encoded[key].cast("long").alias("key"), "ids")
+    schema = "key long, " + "".join(f"{c} binary, " for c in kept) + "bytes binary" + ", text string" * as_text
+    return (encoded.select(encoded[key].cast("long").alias("key"), *kept)
             .mapInArrow(run, schema).withColumnRenamed("key", key))

@@ -27,11 +27,12 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    """Digests of every document's byte-level BPE ids, the text decoded from them and the bytes where tokens start."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), ranks, offsets=True), ranks)
     return decoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
+                          F.sha2("starts", 256).alias("starts_sha256"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

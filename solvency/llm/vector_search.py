@@ -23,8 +23,8 @@ SAMPLE_PER_PART = 200
 NEIGHBOURS = 10
 #: Vectors and queries travel in blocks of so many rows.
 BLOCK_ROWS, QUERY_ROWS = 4_096, 512
-#: The blocks of each part are dealt to so many tasks.
-SPREAD = 8
+#: The blocks of each part are dealt to groups of about so many vectors, and at least to so many groups.
+DEAL_ROWS, LEAST_DEALS = 250_000, 8
 
 
 def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
@@ -117,9 +117,19 @@ def usable(vectors: DataFrame, key: str, column: str, size: int | None = None) -
     return df if size is None else df.where(F.size("v") == size)
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, its largest component between 0.5 and 1.
+
+    Cosines stay the same to the last bit, and squares of very large or very small
+    components stay in range.
+    """
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, initial=0))
+    return np.ldexp(vectors, -exponents[:, None])
+
+
 def _matrix(batch) -> tuple[np.ndarray, np.ndarray]:
     lists = batch.column("v")
-    return batch.column("id").to_numpy(), lists.flatten().to_numpy().reshape(len(lists), -1)
+    return batch.column("id").to_numpy(), rescaled(lists.flatten().to_numpy().reshape(len(lists), -1))
 
 
 def _blocks(rows: DataFrame, weights: list[np.ndarray], probes: int, most: int) -> DataFrame:
@@ -164,13 +174,14 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "v
     """Each query's nearest vectors: query_id, rank from 1, the vector's id, and score.
 
     Missing and zero vectors, those with missing or infinite components, and
-    those of another length than most of the sample take no part.
+    those of another length than most of the sample take no part.  Of rows that
+    share an id, each is a candidate; as queries, they have one ranking of what all find.
     """
     drawn = usable(vectors, key, column).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toArrow()
     lists = drawn.column("v").combine_chunks()
     sizes = np.asarray(lists.value_lengths())
     size = int(np.bincount(sizes).argmax()) if len(sizes) else 1
-    sample = np.array([v for v in lists.to_pylist() if len(v) == size]).reshape(-1, size)
+    sample = rescaled(np.array([v for v in lists.to_pylist() if len(v) == size]).reshape(-1, size))
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     parts = 1 << max(0, min(PARTS, len(sample) // SAMPLE_PER_PART).bit_length() - 1)
     weights, probes = [np.zeros((size + 1, 1)), np.zeros((2, 1))], 1
@@ -179,11 +190,13 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "v
         part = balanced_parts(graph, parts)
         weights = fit_router(sample[~held], part[~held], parts)
         probes = needed_probes(weights, sample, graph, held)
+    # A part is compared by as many tasks as its vectors need, at any size.
+    deals = max(LEAST_DEALS, -(-vectors.count() // (parts * DEAL_ROWS)))
     stored = _blocks(usable(vectors, key, column, size), weights, 1, BLOCK_ROWS).withColumn(
-        "deal", F.pmod(F.xxhash64("ids"), F.lit(SPREAD)))
+        "deal", F.pmod(F.xxhash64("ids"), F.lit(deals)))
     asked = _blocks(usable(queries, key, column, size), weights, probes, QUERY_ROWS).select(
         "part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("deal"))
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))).alias("deal"))
 
     def compare(batches):
         import pyarrow as pa

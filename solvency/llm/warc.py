@@ -16,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +36,27 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page: int) -> str:
-    """A record's id; the page id is its last 64 bits."""
-    return f"<urn:uuid:{uuid.UUID(int=page & 0xFFFFFFFFFFFFFFFF)}>"
+LOW = (1 << 64) - 1
 
 
-def page_of(record: str | None) -> int | None:
-    if record is None:
+def record_id(page: int | None, digest: str) -> str:
+    """A record's id, from the payload's digest and, in the last 64 bits, the page id.
+
+    The bit before them tells whether there is a page id.
+    """
+    high = int.from_bytes(base64.b32decode(digest)[:8]) | 1
+    return f"<urn:uuid:{uuid.UUID(int=(high ^ (page is None)) << 64 | (page or 0) & LOW)}>"
+
+
+def page_of(record: bytes | None) -> int | None:
+    """The page id in a record id of 16 bytes."""
+    if record is None or not record[7] & 1:
         return None
-    low = uuid.UUID(record[10:-1]).int & 0xFFFFFFFFFFFFFFFF
-    return low - (1 << 64) if low >> 63 else low
+    return int.from_bytes(record[8:], signed=True)
+
+
+def _id_bytes(record: str | None) -> bytes | None:
+    return record and uuid.UUID(record[10:-1]).bytes
 
 
 def chunked(payload: bytes) -> bytes:
@@ -74,19 +85,20 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return packer.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def page_records(page: int, url: str | None, html: str | None, refers_to: int | None, date: str,
+def page_records(page: int | None, url: str | None, html: str | None, refers_to: int | None, date: str,
                  segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page: a response in one or more segments, or a revisit."""
     payload = (html or "").encode()
+    digest = payload_digest(payload)
     target = None if url is None else CONTROL.sub(lambda m: f"%{ord(m[0]):02X}", url)
-    common = {"WARC-Type": "response", "WARC-Record-ID": record_id(page), "WARC-Date": date,
-              "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+    common = {"WARC-Type": "response", "WARC-Record-ID": record_id(page, digest), "WARC-Date": date,
+              "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{digest}",
               "Content-Type": "application/http;msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         block = head + b"Content-Length: %d\r\n\r\n" % len(payload)
         yield _record(common | {"WARC-Type": "revisit", "WARC-Profile": PROFILE,
-                                "WARC-Refers-To": record_id(refers_to)}, block)
+                                "WARC-Refers-To": record_id(refers_to, digest)}, block)
         return
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= segment_bytes:
@@ -96,7 +108,7 @@ def page_records(page: int, url: str | None, html: str | None, refers_to: int |
     for number, at in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
         yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
                        "WARC-Date": date, "WARC-Target-URI": target, "WARC-Segment-Number": number,
-                       "WARC-Segment-Origin-ID": record_id(page),
+                       "WARC-Segment-Origin-ID": record_id(page, digest),
                        "WARC-Segment-Total-Length": len(block) if at + segment_bytes >= len(block) else None},
                       block[at:at + segment_bytes])
 
@@ -137,9 +149,10 @@ def with_repeats(pages: DataFrame) -> DataFrame:
 def write(pages: DataFrame, folder: str) -> DataFrame:
     """Writes the pages to archives in ``folder`` and returns the list of files.
 
-    A missing payload is empty and a missing address is left out.  Page ids
-    must be present and unique, since records refer to each other by them.
-    The list names only files of finished tasks.
+    A missing payload is empty and a missing address is left out.  Pages may share an
+    id or have none: a record's id also depends on the payload.  Pages without an id
+    revisit one with an id, and are all stored if there is none.  The list names only
+    files of finished tasks.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -162,13 +175,14 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
     return pages.sparkSession.read.schema("path string").parquet(f"{folder}/files")
 
 
-RECORD = "page long, type string, refers_to long, bytes long, digest string, segment int, total long, block binary"
+RECORD = "record binary, type string, refers_to long, bytes long, digest string, segment int, total long, block binary"
 
 
 def read(files: DataFrame, folder: str) -> DataFrame:
     """Each archived page: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
-    Whole records are decoded where they are read; only segments travel.
+    Whole records are decoded where they are read; only segments travel.  Pages with
+    the same id and payload give one row each, though their records have one id.
     Raises ``ValueError`` where segments are missing or a payload is damaged.
     """
     def parse(batches):
@@ -181,28 +195,29 @@ def read(files: DataFrame, folder: str) -> DataFrame:
                     for fields, block in records(file):
                         digest = fields.get("WARC-Payload-Digest", "sha1:")[5:]
                         number = fields.get("WARC-Segment-Number")
-                        page = page_of(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]))
+                        record = _id_bytes(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]))
                         kind = fields["WARC-Type"]
                         if number is None:
                             size, found = _content(block)
                             if found not in (None, digest):
-                                raise ValueError(f"the payload of page {page} is damaged")
-                            yield page, kind, page_of(fields.get("WARC-Refers-To")), size, digest, None, None, None
+                                raise ValueError(f"the payload of page {page_of(record)} is damaged")
+                            yield record, kind, page_of(_id_bytes(fields.get("WARC-Refers-To"))), size, digest, None, None, None
                         else:
                             total = fields.get("WARC-Segment-Total-Length")
-                            yield (page, None if kind == "continuation" else kind, None, None, digest or None,
+                            yield (record, None if kind == "continuation" else kind, None, None, digest or None,
                                    int(number), total and int(total), block)
 
         yield from batches_of(rows(), pa.schema([
-            ("page", pa.int64()), ("type", pa.string()), ("refers_to", pa.int64()), ("bytes", pa.int64()),
+            ("record", pa.binary()), ("type", pa.string()), ("refers_to", pa.int64()), ("bytes", pa.int64()),
             ("digest", pa.string()), ("segment", pa.int32()), ("total", pa.int64()), ("block", pa.binary())]), 256)
 
     def join_segments(batches):
         import pyarrow as pa
 
         def rows():
-            for page, kind, refers_to, size, digest, total, segments in rows_of(
-                    batches, "page", "type", "refers_to", "bytes", "digest", "total", "segments"):
+            for record, copies, kind, refers_to, size, digest, total, segments in rows_of(
+                    batches, "record", "copies", "type", "refers_to", "bytes", "digest", "total", "segments"):
+                page = page_of(record)
                 if segments:
                     block = b"".join(s["block"] for s in segments)
                     if [s["segment"] for s in segments] != list(range(1, len(segments) + 1)) or len(block) != total:
@@ -210,16 +225,16 @@ def read(files: DataFrame, folder: str) -> DataFrame:
                     size, found = _content(block)
                     if found != digest:
                         raise ValueError(f"the payload of page {page} is damaged")
-                yield page, size, digest, kind, refers_to
+                yield from repeat((page, size, digest, kind, refers_to), copies)
 
         yield from batches_of(rows(), pa.schema([
             ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
             ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism * 4, "path")
-    segments = F.array_sort(F.collect_list(F.when(F.col("segment").isNotNull(), F.struct("segment", "block"))))
-    return (spread.mapInArrow(parse, RECORD).groupBy("page")
-            .agg(F.max("type").alias("type"), F.max("refers_to").alias("refers_to"), F.max("bytes").alias("bytes"),
+    segments = F.array_sort(F.collect_set(F.when(F.col("segment").isNotNull(), F.struct("segment", "block"))))
+    return (spread.mapInArrow(parse, RECORD).groupBy("record")
+            .agg(F.count("type").alias("copies"), F.max("type").alias("type"), F.max("refers_to").alias("refers_to"), F.max("bytes").alias("bytes"),
                  F.max("digest").alias("digest"), F.max("total").alias("total"), segments.alias("segments"))
             .mapInArrow(join_segments, "page_id long, payload_bytes long, payload_digest string, "
                                        "record_type string, refers_to long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import io
+import itertools
 import random
 import re
 import zlib
@@ -92,6 +93,19 @@ def test_byte_bpe_matches_the_ranks_and_reverses(docs):
         text = TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == exact.encode_ordinary(text)
         assert (bytes(row.bytes), row.text) == (text.encode(), text)
+        tokens = [exact.decode_single_token_bytes(i) for i in exact.encode_ordinary(text)]
+        assert np.frombuffer(row.starts, "<u4").tolist() == [0, *itertools.accumulate(map(len, tokens))][:len(tokens)]
+
+
+def test_decoding_cut_characters(spark):
+    """A sequence cut between the tokens of one character gives exact bytes and a replacement character."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    ranks = byte_bpe.read_ranks(path)
+    ids = [ranks[bytes([b])] for b in "a𓀀".encode()]
+    rows = [(n, np.array(ids[:n], "<u4").tobytes()) for n in (1, 3, 5)]
+    got = byte_bpe.decode(spark.createDataFrame(rows, "doc_id long, ids binary"), path, as_text=True).collect()
+    assert {r.doc_id: (bytes(r.bytes), r.text) for r in got} == {
+        1: (b"a", "a"), 3: ("a𓀀".encode()[:3], "a\ufffd"), 5: ("a𓀀".encode(), "a𓀀")}
 
 
 def test_packing(docs, nothing):
@@ -151,6 +165,19 @@ def test_archives_join_segments_and_revisits(spark):
     assert warc.write_and_read(pages.limit(0)).count() == 0
 
 
+def test_archives_of_repeated_and_missing_page_ids(spark):
+    """The pages are made up; long ones are stored in segments."""
+    long, other = "é" * 30_000, "x" * 40_000
+    rows = [(5, long), (5, long), (5, other), (3, long), (None, long), (None, other + "!"), (None, None), (-2, "a"), (-2, "b")]
+    pages = spark.createDataFrame([(i, "http://a/", h, "x", 1) for i, h in rows],
+                                  "page_id long, url string, html string, digest string, segment int")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.write_and_read(pages).collect()]
+    assert sorted(got, key=str) == sorted([
+        (5, 60_000, "response", None), (5, 60_000, "response", None), (5, 40_000, "response", None),
+        (3, 60_000, "revisit", 5), (None, 60_000, "revisit", 5), (None, 40_001, "response", None),
+        (None, 0, "response", None), (-2, 1, "response", None), (-2, 1, "response", None)], key=str)
+
+
 def test_rules_match_plain_counts(docs, nothing):
     for r in line_rules.judge(docs).collect():
         text = TEXTS[r.doc_id] or ""
@@ -262,6 +289,14 @@ def test_search_finds_nearest_vectors(spark):
     assert vector_search.search(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_search_of_very_large_and_small_components(spark):
+    rows = [(0, [1e200, 2e200]), (1, [1e-170, 2e-170]), (2, [5e-324, 0.0]), (3, [1.7e308, -1.7e308]), (3, [0.0, 1.0])]
+    df = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<double>, rank string, part int")
+    found = vector_search.search(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 3, 2, 3]
+    assert np.allclose([r.score for r in found], [1, 2 / 5**0.5, 1 / 5**0.5, -1 / 10**0.5])
+
+
 def test_models_tell_held_out_documents(spark, mid_dir, nothing):
     """Trained on two thirds of the labels, judged on the rest."""
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
