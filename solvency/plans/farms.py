@@ -8,6 +8,9 @@ discriminant solve run; scores are then column expressions over all farms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from solvency.sources import tables
 from solvency.sources.schemas import FARM_RATIOS
 
 PC1_THRESHOLD = 0.02
+#: Ratios of the short discriminant model.
+SELECTED_RATIOS = ["r2", "r3", "r7", "r14", "r17", "r18", "r21", "r32", "r36"]
+NAN = float("nan")
 
 
 def farm_binary_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,21 +33,24 @@ def farm_binary_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binary_target(tables.farms(spark, tables_dir), "diff", "sound")
 
 
-def complete_farms(farms: DataFrame) -> DataFrame:
-    return complete_cases(farms, required=FARM_RATIOS)
+def complete_farms(farms: DataFrame, ratios: Sequence[str] = FARM_RATIOS) -> DataFrame:
+    return complete_cases(farms, required=ratios)
 
 
-def _moments(df: DataFrame, group: str | None = None):
+def _moments(df: DataFrame, group: str | None = None, ratios: Sequence[str] = FARM_RATIOS):
     # The moment helper takes features plus one label; the last ratio plays
-    # the label's part, so all 22 ratios are covered.
-    return group_moments(df, FARM_RATIOS[:-1], FARM_RATIOS[-1], group)
+    # the label's part, so all ratios are covered.
+    return group_moments(df, ratios[:-1], ratios[-1], group)
 
 
 def principal_components(farms: DataFrame):
     """Means, population deviations, eigenvalues (descending) and unit
     eigenvectors (columns, each signed so its largest-magnitude entry is
-    positive) of the ratios' correlation matrix."""
-    m = _moments(farms)[None]
+    positive) of the ratios' correlation matrix.  Without farms, all are NaN."""
+    m = _moments(farms).get(None)
+    if m is None:
+        p = len(FARM_RATIOS)
+        return np.full(p, NAN), np.full(p, NAN), np.full(p, NAN), np.full((p, p), NAN)
     sd = np.sqrt(np.diag(m.cross) / m.n)
     corr = m.cross / m.n / np.outer(sd, sd)
     vals, vecs = np.linalg.eigh(corr)
@@ -60,7 +69,7 @@ def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
              float(vals[0]), float(vals[1]), float(vals[0] / p), float(vals[1] / p))
             for i, r in enumerate(FARM_RATIOS)]
     return spark.createDataFrame(rows, "ratio string, pc1 double, pc2 double, eigenvalue1 double, "
-                                       "eigenvalue2 double, explained1 double, explained2 double")
+                                       "eigenvalue2 double, explained1 double, explained2 double").replace(NAN, None)
 
 
 def _dot(weights, cols, mean=None, scale=None):
@@ -86,25 +95,66 @@ def pca_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pca_score_frame(tables.farms(spark, tables_dir))
 
 
-def lda_frame(farms: DataFrame) -> DataFrame:
-    """Fisher discriminant of failing (1) against sound (0) farms.
+class Discriminant(NamedTuple):
+    """Class means, and the weights with the within-class deviation of their scores.
 
-    w = S^-1 (m1 - m0) with S the pooled within-class covariance (divisor
-    n - 2); score = w . (x - (m1 + m0) / 2).  NULL scores when a class is
-    empty or S is singular.
+    A mean is None for an empty class; weights and deviation are None when a class is
+    empty or the pooled covariance is singular.
     """
-    kept = (complete_farms(farms).where(F.col("diff").isin("failing", "sound"))
+    sound: np.ndarray | None
+    failing: np.ndarray | None
+    weights: np.ndarray | None = None
+    deviation: float | None = None
+
+
+def judged_farms(farms: DataFrame, ratios: Sequence[str] = FARM_RATIOS) -> DataFrame:
+    """Farms with all ``ratios`` and a known outcome, as ``target`` (failing = 1, sound = 0)."""
+    return (complete_farms(farms, ratios).where(F.col("diff").isin("failing", "sound"))
             .withColumn("target", F.when(F.col("diff") == "failing", 1).otherwise(0)))
-    parts = _moments(kept, "target")
+
+
+def fit_discriminant(judged: DataFrame, ratios: Sequence[str] = FARM_RATIOS) -> Discriminant:
+    """Fisher's discriminant: w = S^-1 (m1 - m0), with S the pooled within-class
+    covariance (divisor n - 2)."""
+    parts = _moments(judged, "target", ratios)
+    means = [parts[k].mean if k in parts else None for k in (0, 1)]
+    n = sum(m.n for m in parts.values())
+    if len(parts) < 2 or n <= 2:
+        return Discriminant(*means)
+    S = (parts[0].cross + parts[1].cross) / (n - 2)
+    if np.linalg.matrix_rank(S) < len(S):
+        return Discriminant(*means)
+    w = np.linalg.solve(S, means[1] - means[0])
+    return Discriminant(*means, w, float(np.sqrt(w @ S @ w)))
+
+
+def lda_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class means and discriminant weights of the farm ratios, for all ratios and the selected ones.
+
+    ``coefficient`` is the weight on the scale where scores have a within-class variance
+    of 1.  Positive values point to failure.
+    """
+    farms = tables.farms(spark, tables_dir)
+    rows = []
+    for model, ratios in (("all", FARM_RATIOS), ("selected", SELECTED_RATIOS)):
+        d = fit_discriminant(judged_farms(farms, ratios), ratios)
+        scaled = d.weights / d.deviation if d.deviation else None
+        rows += [(model, ratio, *(None if v is None else float(v[i]) for v in (d.sound, d.failing, d.weights, scaled)))
+                 for i, ratio in enumerate(ratios)]
+    return spark.createDataFrame(rows, "model string, ratio string, mean_sound double, mean_failing double, "
+                                       "weight double, coefficient double")
+
+
+def lda_frame(farms: DataFrame) -> DataFrame:
+    """Discriminant score of failing (1) against sound (0) farms: w . (x - (m1 + m0) / 2).
+
+    NULL when a class is empty or the covariance is singular.
+    """
+    kept = judged_farms(farms)
+    d = fit_discriminant(kept)
     score = F.lit(None).cast("double")
-    if 0 in parts and 1 in parts:
-        m0, m1 = parts[0], parts[1]
-        n = m0.n + m1.n
-        S = (m0.cross + m1.cross) / (n - 2) if n > 2 else None
-        if S is not None and np.linalg.matrix_rank(S) == S.shape[0]:
-            w = np.linalg.solve(S, m1.mean - m0.mean)
-            mid = (m1.mean + m0.mean) / 2
-            score = _dot(w, FARM_RATIOS, mid, np.ones(len(FARM_RATIOS)))
+    if d.weights is not None:
+        score = _dot(d.weights, FARM_RATIOS, (d.failing + d.sound) / 2, np.ones(len(FARM_RATIOS)))
     return kept.select("farm_id", F.col("target").cast("int").alias("target"), score.alias("score"))
 
 

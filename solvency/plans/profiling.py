@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.functions.safe_math import finite_or_null
+from solvency.operators.cleaning import complete_cases
 from solvency.operators.ranking import exact_quantiles
 from solvency.operators.reshape import pairs_long, unpivot
-from solvency.plans.panel import panel
+from solvency.plans.market import with_default_points
+from solvency.plans.modelling import split_by_year_frame
+from solvency.plans.panel import panel, with_publication, with_ratios
+from solvency.plans.statements import first_bankruptcy_filing, statements
 from solvency.session import materialize
-from solvency.plans.statements import first_bankruptcy_filing
 from solvency.sources import tables
-from solvency.sources.schemas import FEATURES, RATIOS
+from solvency.sources.schemas import CORE_RATIOS, FEATURES, RATIOS
 
 
 def summary_frame(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
@@ -28,7 +31,11 @@ def summary_frame(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
 
     The projected columns are saved once, since the exact quartiles take
     several passes over them."""
-    long = unpivot(materialize(df.select(*cols)), cols, "_name", "_v")
+    return summary_of_values(unpivot(materialize(df.select(*cols)), cols, "_name", "_v"))
+
+
+def summary_of_values(long: DataFrame) -> DataFrame:
+    """The statistics of ``summary_frame`` for the values ``_v`` of each ``_name``."""
     basic = long.groupBy("_name").agg(
         F.count("_v").alias("count"), F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
@@ -44,6 +51,41 @@ def ratio_summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_frame(panel(spark, tables_dir))
 
 
+def training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of the core ratios and the default label in the training years and the test years.
+
+    Covers the statements that the year-split model uses.  The label's mean is the
+    default rate.  Columns of an empty split have a count of 0.
+    """
+    cols = [*CORE_RATIOS, "defaulted"]
+    rows = split_by_year_frame(complete_cases(panel(spark, tables_dir), required=CORE_RATIOS))
+    rows = materialize(rows.select("split", *CORE_RATIOS, F.col("defaulted").cast("double").alias("defaulted")))
+    values = unpivot(rows, cols, "column", "_v", keep=["split"]).select(
+        F.concat_ws(" ", "split", "column").alias("_name"), "_v")
+    # A missing value for each name makes a row for it, and counts for nothing.
+    names = spark.createDataFrame([(f"{s} {c}", None) for s in ("train", "test") for c in cols], "_name string, _v double")
+    out = summary_of_values(values.unionByName(names))
+    name = F.split("column", " ")
+    return out.withColumns({"split": name[0], "column": name[1]}).select("split", *out.columns)
+
+
+def default_points_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact medians of the three default points and of leverage per publication year.
+
+    Each median runs over the known values of its own column; ``n_statements`` counts all.
+    """
+    cols = ["DP_vassalou", "DP_duffie", "DP_kmv", "TLTA"]
+    # Ratios come first: they take liabilities as reported, default points repair them.
+    rows = with_default_points(with_ratios(with_publication(statements(spark, tables_dir))))
+    rows = materialize(rows.select(F.year("publication_date").alias("year"), *cols))
+    values = unpivot(rows, cols, "column", "_v", keep=["year"]).select(F.concat_ws(" ", "year", "column").alias("_name"), "_v")
+    name = F.split("_name", " ")
+    medians = (exact_quantiles(values, "_name", "_v", [0.5]).select(name[0].cast("int").alias("year"), name[1].alias("column"), "q0")
+               .groupBy("year").pivot("column", cols).agg(F.first("q0")))
+    counts = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n_statements"))
+    return counts.join(medians, "year", "left").select("year", "n_statements", *[F.col(c).alias(f"median_{c}") for c in cols])
+
+
 def column_profile_frame(df: DataFrame) -> DataFrame:
     """Each column's position, SQL type name and number of present values."""
     wide = df.agg(F.count(F.lit(1)).alias("__rows"),

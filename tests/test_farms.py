@@ -107,3 +107,26 @@ def test_roc_curves_end_at_all_farms_and_enclose_the_area(spark, mid_dir):
         assert (points[-1].tp, points[-1].fp) == (whole.positives, whole.n - whole.positives)
         x, y = ([0.0, *(r[c] for r in points)] for c in ("fpr", "tpr"))
         assert math.isclose(np.trapezoid(y, x), whole.auc, rel_tol=1e-9)
+
+
+def test_discriminant_coefficients_match_numpy(spark, mid_dir):
+    pdf = tables.farms(spark, mid_dir).toPandas()
+    got = {(r.model, r.ratio): r for r in FM.lda_coefficients(spark, mid_dir).collect()}
+    assert len(got) == 31
+    for model, ratios in (("all", FARM_RATIOS), ("selected", FM.SELECTED_RATIOS)):
+        rows = pdf.dropna(subset=ratios)
+        sound, failing = (rows[rows["diff"] == name][ratios].to_numpy() for name in ("sound", "failing"))
+        within = (np.cov(sound.T) * (len(sound) - 1) + np.cov(failing.T) * (len(failing) - 1)) / (len(sound) + len(failing) - 2)
+        w = np.linalg.solve(within, failing.mean(0) - sound.mean(0))
+        wanted = np.column_stack([sound.mean(0), failing.mean(0), w, w / np.sqrt(w @ within @ w)])
+        assert np.allclose([got[model, r][2:] for r in ratios], wanted, rtol=1e-6, atol=1e-9)
+
+
+def test_scores_of_few_or_no_farms(spark, mid_dir, monkeypatch):
+    farms = tables.farms(spark, mid_dir)
+    monkeypatch.setattr(FM.tables, "farms", lambda *_: farms.where("diff = 'sound'"))
+    assert all(r.mean_failing is None and r.weight is None and r.mean_sound is not None
+               for r in FM.lda_coefficients(spark, mid_dir).collect())
+    monkeypatch.setattr(FM.tables, "farms", lambda *_: farms.limit(0))
+    assert FM.pca_score(spark, mid_dir).count() == 0
+    assert all(r.pc1 is None for r in FM.pca_loadings(spark, mid_dir).collect())

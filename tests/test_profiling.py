@@ -7,14 +7,16 @@ import math
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
+from solvency.plans import market
 from solvency.plans import profiling as P
 from solvency.plans import profiling_sql as PS
 from solvency.plans import quality as Q
 from solvency.plans import quality_sql as QS
-from solvency.plans.panel import panel
-from solvency.sources.schemas import RATIOS
+from solvency.plans.panel import financial_ratios, panel, publication_windows
+from solvency.sources.schemas import CORE_RATIOS, RATIOS
 
 from conftest import assert_same_rows, duckdb_rows
 
@@ -72,3 +74,38 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
         assert r.n_rows == n
         assert abs(r.distinct_securities - s) <= 0.05 * s
         assert abs(r.distinct_issuers - i) <= 0.05 * i
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_training_set_summary_matches_pandas(spark, request, which):
+    d = request.getfixturevalue(which)
+    pdf = panel(spark, d).select("publication_date", "defaulted", *CORE_RATIOS).toPandas().dropna(subset=CORE_RATIOS)
+    year = pd.to_datetime(pdf.pop("publication_date")).dt.year
+    got = {(r.split, r.column): r for r in P.training_set_summary(spark, d).collect()}
+    assert len(got) == 12
+    for split, first, last in (("train", 2000, 2010), ("test", 2011, 2013)):
+        wanted = pdf[year.between(first, last)].astype(float).describe()
+        for column in wanted:
+            values = [np.nan if v is None else v for v in got[split, column][2:]]
+            assert np.allclose(values, wanted[column], rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_training_set_summary_without_statements(spark, small_dir, monkeypatch):
+    empty = panel(spark, small_dir).limit(0)
+    monkeypatch.setattr(P, "panel", lambda *_: empty)
+    rows = P.training_set_summary(spark, small_dir).collect()
+    assert len(rows) == 12 and all(r["count"] == 0 and r.mean is None and r.q50 is None for r in rows)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_default_points_by_year_match_pandas(spark, request, which):
+    d = request.getfixturevalue(which)
+    keys = ["firm_id", "period_end"]
+    parts = [market.default_points(spark, d), financial_ratios(spark, d).select(*keys, "TLTA"),
+             publication_windows(spark, d).select(*keys, "publication_date")]
+    pdf = parts[0].join(parts[1], keys).join(parts[2], keys).toPandas()
+    by_year = pdf.groupby(pd.to_datetime(pdf.publication_date).dt.year)
+    got = P.default_points_by_year(spark, d).toPandas().set_index("year").sort_index()
+    assert (got.n_statements == by_year.size()).all() and len(got) == len(by_year)
+    for column in ("DP_vassalou", "DP_duffie", "DP_kmv", "TLTA"):
+        assert np.allclose(got[f"median_{column}"].astype(float), by_year[column].median(), equal_nan=True)
