@@ -83,8 +83,8 @@ def short_sketch(odd: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduce(odd.reshape(-1, 8), axis=0)
 
 
-def node_of(grams: np.ndarray) -> int:
-    """The number that stands for all documents with this set."""
+def digest_of(grams: np.ndarray) -> int:
+    """The number that all documents with this set share."""
     import xxhash
     return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).astype(np.int64))
 
@@ -133,7 +133,7 @@ def frequent_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's set in short: its number, size, histogram, parity sketch and rare-first prefix."""
+    """Each document's set in short: its digest, size, histogram, parity sketch and rare-first prefix."""
     grams, often = frequent_ngrams(docs, size)
 
     def run(batches):
@@ -153,14 +153,14 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 prefix = own[np.lexsort((own, rank))[:count - -(-percent * count // 100) + 1]]
                 parts = np.bincount((own >> np.uint64(7)) % np.uint64(PARTS), minlength=PARTS)
                 odd = parity_sketch(own)
-                yield doc, node_of(own), count, parts.tolist(), odd, short_sketch(odd), prefix.view(np.int64)
+                yield doc, digest_of(own), count, parts.tolist(), odd, short_sketch(odd), prefix.view(np.int64)
 
         yield from batches_of(rows(), pa.schema([
-            ("doc", pa.int64()), ("node", pa.int64()), ("n", pa.int32()),
+            ("doc", pa.int64()), ("digest", pa.int64()), ("n", pa.int32()),
             ("parts", pa.list_(pa.int32())), ("odd", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))]))
 
     return _texts(docs).mapInArrow(
-        run, "doc long, node long, n int, parts array<int>, odd array<long>, bits array<long>, prefix array<long>")
+        run, "doc long, digest long, n int, parts array<int>, odd array<long>, bits array<long>, prefix array<long>")
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -197,22 +197,24 @@ def _verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, pe
              .where(f"size(oa) <> size(ob) or {enough(percent, f'(na + nb - {DIFFERING % ('oa', 'ob')}) / 2', 'na + nb')}")
              .select("a", "b", "na", "nb"))
     pairs = _saved(pairs, folder, f"{name}-pairs")
-    wanted = _saved(heads.select("node", "doc").join(_nodes(pairs, folder, f"{name}-left"), "node"), folder, f"{name}-docs")
+    wanted = _saved(heads.select("node", "digest", "doc").join(_nodes(pairs, folder, f"{name}-left"), "node"), folder, f"{name}-docs")
 
     def sets(batches):
         import pyarrow as pa
 
         def rows():
-            for node, text in rows_of(batches, "node", "text"):
+            for node, digest, text in rows_of(batches, "node", "digest", "text"):
                 own = ngram_set(text, size)
                 # Another document may have the same id.
-                if len(own) and node_of(own) == node:
+                if len(own) and digest_of(own) == digest:
                     yield node, own.view(np.int64)
 
         yield from batches_of(rows(), pa.schema([("node", pa.int64()), ("grams", pa.list_(pa.int64()))]), 128)
 
-    texts = _texts(docs).alias("t").join(_sent(wanted).alias("w"), F.col("t.doc").eqNullSafe(F.col("w.doc"))).select("node", "text")
-    whole = _saved(texts.mapInArrow(sets, "node long, grams array<long>").dropDuplicates(["node"]), folder, f"{name}-sets")
+    texts = _texts(docs).alias("t").join(_sent(wanted).alias("w"), F.col("t.doc").eqNullSafe(F.col("w.doc"))).select("node", "digest", "text")
+    whole = _saved(texts.mapInArrow(sets, "node long, grams array<long>"), folder, f"{name}-sets")
+    if whole.count() > wanted.count():  # Rows with the same id and text.
+        whole = _saved(whole.dropDuplicates(["node"]), folder, f"{name}-single-sets")
     return (pairs.join(whole.toDF("a", "ga"), "a").join(whole.toDF("b", "gb"), "b")
             .where(enough(percent, "size(array_intersect(ga, gb))", "na + nb")).select("a", "b"))
 
@@ -249,12 +251,14 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     component is missing only if they link with no document that has one.
     """
     folder = run_path(docs.sparkSession, "ngram-join")
-    # Documents with equal sets are one node, compared through one of them.
+    # Documents with equal sets are one node, compared through one of them and named by its row:
+    # such numbers take less room in a shuffle than digests.
     profiles = _saved(_profiles(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), folder, "profiles")
-    nodes = _saved(profiles.where("n > 0").groupBy("node").agg(F.min("doc").alias("first"), F.min(
-        F.struct(F.col("doc").isNull(), "doc", "row")).alias("head")).select("node", "first", "head.row"), folder, "nodes")
-    copies = _saved(profiles.where("n > 0").select("row").join(nodes, "row", "left_anti"), folder, "copies")
-    heads = profiles.where("n > 0").join(_sent(copies), "row", "left_anti")
+    nodes = _saved(profiles.where("n > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.min(
+        F.struct(F.col("doc").isNull(), "doc", "row")).alias("head")).select("digest", "first", F.col("head.row").alias("node")), folder, "nodes")
+    profiles = profiles.withColumnRenamed("row", "node")
+    copies = _saved(profiles.where("n > 0").select("node").join(nodes, "node", "left_anti"), folder, "copies")
+    heads = profiles.where("n > 0").join(_sent(copies), "node", "left_anti")
 
     rows = heads.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1").select("gram")
@@ -273,21 +277,21 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             own = _saved(own.join(mixed.where("x < y").select("gram", "shortest"), "gram")
                          .where(enough(percent, "n - pos", "n + shortest")).drop("shortest"), folder, f"apart-{number}")
         columns = ["node", "component", "n", "pos"]
-        likely = f"100 * least(n, n2) >= {percent} * greatest(n, n2) and " + enough(percent, "least(n - pos, n2 - pos2)", "n + n2")
+        likely = (f"x.gram = y.gram and x.component <> y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and "
+                  + enough(percent, "least(x.n - x.pos, y.n - y.pos)", "x.n + y.n"))
         if number < STAR_ROUNDS:
             order = F.struct(F.col("odd") if number == 0 else F.lit(0), F.xxhash64("node", F.lit(number)))
             hubs = own.groupBy("gram").agg(F.min(F.struct(order, *columns)).alias("hub"))
-            found = own.join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}2") for c in columns)), "gram").where(
-                f"component <> component2 and {likely}")
+            found = own.alias("x").join(hubs.select("gram", "hub.*").alias("y"), F.expr(likely))
         else:
             few = _nodes(own.select(F.col("node").alias("a"), F.col("node").alias("b")), folder, "apart-nodes")
             sketches = _saved(heads.select("node", "bits").join(few, "node"), folder, "apart-sketches")
+            # Both sides have the same columns, so that Spark sends them once.
             last = own.join(sketches, "node").select("gram", "bits", *columns)
-            found = last.join(last.select("gram", *(F.col(c).alias(f"{c}2") for c in ("bits", *columns))), "gram").where(
-                f"node < node2 and component <> component2 and {likely} and "
-                + enough(percent, f"(n + n2 - {DIFFERING % ('bits', 'bits2')}) / 2", "n + n2"))
+            found = last.alias("x").join(last.alias("y"), F.expr(f"x.node < y.node and {likely} and " + enough(
+                percent, f"(x.n + y.n - {DIFFERING % ('x.bits', 'y.bits')}) / 2", "x.n + y.n")))
         # A pair is found at the first n-gram they share too, and all others follow it in both.
-        pairs = found.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+        pairs = found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         pairs = _saved(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), folder, f"found-{number}")
         seen = pairs if seen is None else seen.union(pairs)
         new = _saved(_verified(pairs, heads, docs, size, percent, folder, f"round-{number}"), folder, f"links-{number}")
@@ -295,7 +299,7 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         labels = connected(links, folder, f"round-{number}").withColumnRenamed("doc", "node")
     linked = labels.join(nodes.select("node", "first"), "node")
     linked = linked.join(linked.groupBy("label").agg(F.min("first").alias("component")), "label").select("node", "component")
-    named = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "first").alias("component"))
-    return profiles.select("doc", "n", "node").join(named, "node", "left").select(
+    named = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "first").alias("component"))
+    return profiles.select("doc", "n", "digest").join(named, "digest", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"),
         F.coalesce("component", "doc").alias("component_id"))
