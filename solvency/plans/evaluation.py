@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from solvency.models import lasso
 from solvency.models.logistic import linear_predictor, probability
 from solvency.operators.cleaning import complete_cases
-from solvency.operators.ranking import auc_by_group, shared_ranks
+from solvency.operators.ranking import auc_by_group, running_sum, shared_ranks
 from solvency.plans import modelling as md
 from solvency.plans.panel import panel
 from solvency.session import materialize
@@ -122,3 +122,60 @@ def watchlist_frame(panel_df: DataFrame, split_date: str = md.SPLIT_DATE) -> Dat
 
 def bankruptcy_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watchlist_frame(panel(spark, tables_dir))
+
+
+def calibration_frame(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Mean predicted and actual default rate by group of risk, from the safest statements to the riskiest.
+
+    ``scored`` has ``p`` and ``defaulted``.  Groups hold equal shares of the statements, but
+    equal probabilities are never parted.
+    """
+    scored = materialize(scored.select((-F.col("p")).alias("safety"), "p", "defaulted"))
+    n = scored.count()
+    # The rank by safety counts the statements with a lower probability.
+    group = F.expr(f"cast({groups} * (rank - 1) div {max(n, 1)} + 1 as int)")
+    return shared_ranks(scored, "safety").groupBy(group.alias("risk_group")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"), F.sum("defaulted").cast("long").alias("defaults"),
+        F.avg("defaulted").alias("default_rate"))
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do as many firms fail as the backtested models predict?"""
+    rows = materialize(md.backtest_frame(panel(spark, tables_dir)))
+    return calibration_frame(md.score_backtest(rows).where("split = 'test'"))
+
+
+#: Shares of the known defaults, in percent, that a cut-off has to catch.
+RECALL_TARGETS = (50, 60, 70, 80, 90, 100)
+
+
+def recall_cutoffs_frame(scored: DataFrame, targets: tuple[int, ...] = RECALL_TARGETS) -> DataFrame:
+    """What catching each share of the defaults costs in false alarms, over all splits.
+
+    ``scored`` has ``split_date``, ``split``, ``p`` and ``defaulted``.  A split's cut-off is the
+    greatest probability that at least the target share of its train defaults reach; its test
+    statements are flagged from there on.
+    """
+    spark, scored = scored.sparkSession, materialize(scored.select("split_date", "split", "p", "defaulted"))
+    known = scored.where("split = 'train' and defaulted = 1").groupBy("split_date", "p").agg(F.count(F.lit(1)).alias("n"))
+    reached = running_sum(known, ["split_date"], ["p"], {"caught": F.col("n")}, descending=True)
+    total = known.groupBy("split_date").agg(F.sum("n").alias("total"))
+    # One row for each split, as many as there are split dates.
+    cutoffs = reached.join(total, "split_date").groupBy("split_date").agg(F.array(*(
+        F.struct(F.lit(t).alias("target_pct"), F.max(F.when(100 * F.col("caught") >= t * F.col("total"), F.col("p"))).alias("cutoff"))
+        for t in targets)).alias("cutoffs"))
+    tested = scored.where("split = 'test'").join(F.broadcast(cutoffs), "split_date").select("p", "defaulted", F.inline("cutoffs"))
+    flagged, failed = F.col("p") >= F.col("cutoff"), F.col("defaulted") == 1
+    counts = tested.groupBy("target_pct").agg(
+        F.count_if(flagged & failed).alias("tp"), F.count_if(flagged & ~failed).alias("fp"),
+        F.count_if(~flagged & ~failed).alias("tn"), F.count_if(~flagged & failed).alias("fn"))
+    every = spark.createDataFrame([(t,) for t in targets], "target_pct int").join(counts, "target_pct", "left").fillna(0)
+    rates = every.selectExpr(
+        "target_pct", "tp + fp + tn + fn as n_test", "tp + fn as test_defaults", "tp", "fp", "tn", "fn",
+        "try_divide(tp, tp + fn) as recall", "try_divide(tp, tp + fp) as precision")
+    return rates.withColumn("f1", F.expr("try_divide(2 * precision * recall, precision + recall)"))
+
+
+def recall_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many false alarms does it take to catch half to all of the bankruptcies?"""
+    return recall_cutoffs_frame(md.score_backtest(materialize(md.backtest_frame(panel(spark, tables_dir)))))

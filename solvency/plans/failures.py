@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.functions.keys import strict_firm_id
+from solvency.functions.safe_math import finite_or_null
 from solvency.operators.cleaning import filter_cohort, select_columns
 from solvency.operators.ranking import exact_quantiles
 from solvency.operators.reshape import unpivot
+from solvency.plans import market as mk
 from solvency.plans import statements as st
 from solvency.plans.panel import with_labels, with_publication, with_ratios
 from solvency.session import materialize
@@ -83,3 +85,38 @@ def bankruptcy_source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = st.first_bankruptcy_filing(spark, tables_dir)
     labelled = with_labels(with_publication(st.statements(spark, tables_dir)), first)
     return source_check_frame(first, tables.companies_raw(spark, tables_dir), labelled)
+
+
+def months_before(date: str = "date", filed: str = "filed_date"):
+    """Whole months from a date to the filing; below zero from the filing on.
+
+    A month step keeps the day or takes the month's last, so month k ends where the filing
+    date, k months earlier, lies.
+    """
+    apart = 12 * (F.year(filed) - F.year(date)) + F.month(filed) - F.month(date)
+    return F.when(F.col(date) < F.add_months(filed, -apart), apart).otherwise(apart - 1)
+
+
+def returns_before_filing_frame(prices: DataFrame, links: DataFrame, first_filing: DataFrame) -> DataFrame:
+    """Returns of failed firms above the market's, summed by month before the filing.
+
+    The market's return on a day is the mean over all shares, a firm's that over its own.
+    Returns that are missing or not finite are ignored.
+    """
+    prices = prices.withColumn("ret", finite_or_null("ret"))
+    market = prices.dropDuplicates().groupBy("date").agg(F.avg("ret").alias("market"))
+    filed = first_filing.where("filed_date is not null").select("firm_id", "filed_date")
+    # Only links of failed firms, so that few prices take part in the join.
+    linked = mk.link_prices_valid_frame(prices, links.join(filed, "firm_id", "left_semi"), open_ended=True)
+    daily = linked.groupBy("firm_id", "date").agg(F.avg("ret").alias("own")).join(filed, "firm_id")
+    daily = daily.withColumn("months_before", months_before()).where("months_before >= 0").join(market, "date")
+    monthly = materialize(daily.groupBy("months_before", "firm_id").agg(F.sum(F.col("own") - F.col("market")).alias("excess")))
+    medians = exact_quantiles(monthly, "months_before", "excess", [0.5]).select("months_before", F.col("q0").alias("median_excess"))
+    means = monthly.groupBy("months_before").agg(F.count("excess").alias("n_firms"), F.avg("excess").alias("mean_excess"))
+    return means.join(medians, "months_before", "left").select("months_before", "n_firms", "mean_excess", "median_excess")
+
+
+def returns_before_filing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early does the market warn of a bankruptcy?"""
+    return returns_before_filing_frame(tables.prices(spark, tables_dir), mk.links_frame(tables.links_raw(spark, tables_dir)),
+                                       st.first_bankruptcy_filing(spark, tables_dir))

@@ -227,58 +227,56 @@ def logit_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backtest
 
+def backtest_frame(panel_df: DataFrame, first_year: int = 2005, last_year: int = 2020,
+                   years: int = TRAIN_YEARS) -> DataFrame:
+    """Train and test rows around each year end: a row for each split a statement belongs to."""
+    base = complete_cases(panel_df, required=["publication_date", "horizon_end", *CORE_RATIOS])
+    splits = F.array(*[F.lit(dt.date(y, 12, 31)) for y in range(first_year, last_year + 1)])
+    own = F.filter(splits, lambda s: (F.add_months(s, -12 * years) <= F.col("horizon_end")) & (F.col("publication_date") <= s))
+    return base.select("firm_id", "period_end", "publication_date", "horizon_end", "defaulted", *CORE_RATIOS,
+                       F.explode(own).alias("split_date")).withColumn(
+        "split", F.when(F.col("horizon_end") <= F.col("split_date"), "train").otherwise("test"))
+
+
+def score_backtest(rows: DataFrame) -> DataFrame:
+    """Rows of a backtest with ``p``, each from the model of its own split.
+
+    All models are fitted together by grouped Newton passes.  Splits whose train rows
+    lack a class have no model and are left out.
+    """
+    classes = rows.where("split = 'train'").groupBy("split_date").agg(
+        F.min("defaulted").alias("low"), F.max("defaulted").alias("high")).where("low < high")
+    dates = [r["split_date"] for r in classes.collect()]
+    train = rows.where((F.col("split") == "train") & F.col("split_date").isin(dates))
+    models = fit_logistic_groups(train, CORE_RATIOS, "defaulted", "split_date") if dates else {}
+    coefs = rows.sparkSession.createDataFrame(
+        [(d, float(m[0]), *map(float, m[1])) for d, m in models.items()],
+        "split_date date, _b0 double, " + ", ".join(f"_b_{c} double" for c in CORE_RATIOS))
+    z = F.col("_b0")
+    for c in CORE_RATIOS:
+        z = z + F.col(f"_b_{c}") * F.col(c)
+    # One coefficient row per split date: bounded by the parameters.
+    return rows.join(F.broadcast(coefs), "split_date").select(*rows.columns, probability(z).alias("p"))
+
+
 def rolling_backtest(spark: SparkSession, tables_dir: str, first_year: int = 2005,
                      last_year: int = 2020, years: int = TRAIN_YEARS) -> DataFrame:
-    """Walk-forward evaluation at each year end: every split's train and
-    test rows are formed in one pass (each statement joins the few splits it
-    belongs to), all models are fitted together by grouped Newton passes, and
-    log loss and AUC are computed per split in parallel."""
-    splits = [dt.date(y, 12, 31) for y in range(first_year, last_year + 1)]
-    base = complete_cases(panel(spark, tables_dir), required=["publication_date", "horizon_end",
-                                                              *CORE_RATIOS])
-    base = base.select("firm_id", "period_end", "publication_date", "horizon_end", "defaulted",
-                       *CORE_RATIOS)
-    s = F.explode(F.array(*[F.lit(d) for d in splits])).alias("split_date")
-    x = base.select("*", s)
-    start = F.add_months("split_date", -12 * years)
-    label = (F.when((F.col("horizon_end") >= start) & (F.col("horizon_end") <= F.col("split_date")), "train")
-             .when((F.col("publication_date") <= F.col("split_date"))
-                   & (F.col("split_date") < F.col("horizon_end")), "test"))
-    rows = x.withColumn("split", label).where(F.col("split").isNotNull()).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    """Walk-forward evaluation at each year end: sizes of both sets, log loss and AUC per split."""
+    rows = materialize(backtest_frame(panel(spark, tables_dir), first_year, last_year, years))
     counts = {(r["split_date"], r["split"]): (r["n"], r["d"]) for r in rows.groupBy(
         "split_date", "split").agg(F.count(F.lit(1)).alias("n"),
                                    F.sum("defaulted").alias("d")).collect()}
-    fit_ok = [d for d in splits if 0 < (counts.get((d, "train"), (0, 0))[1] or 0)
-              < counts.get((d, "train"), (0, 0))[0]]
-    models = {}
-    if fit_ok:
-        train = rows.where((F.col("split") == "train") & F.col("split_date").isin(fit_ok))
-        models = fit_logistic_groups(train, CORE_RATIOS, "defaulted", "split_date")
-    metrics = {}
-    if models:
-        coef_rows = [(d, m[0], *map(float, m[1])) for d, m in models.items()]
-        coefs = spark.createDataFrame(
-            coef_rows, "split_date date, _b0 double, " + ", ".join(f"_b_{c} double" for c in CORE_RATIOS))
-        z = F.col("_b0")
-        for c in CORE_RATIOS:
-            z = z + F.col(f"_b_{c}") * F.col(c)
-        # One coefficient row per split date: bounded by the parameters.
-        scored = (rows.where(F.col("split") == "test").join(F.broadcast(coefs), "split_date")
-                  .withColumn("p", probability(z)))
-        ll = {r["split_date"]: r["log_loss"] for r in
-              scored.groupBy("split_date").agg(clipped_log_loss().alias("log_loss")).collect()}
-        auc = {r["split_date"]: r["auc"] for r in
-               auc_by_group(scored, ["split_date"], "p", "defaulted").collect()}
-        metrics = {d: (ll.get(d), auc.get(d)) for d in models}
-    rows.unpersist()
+    scored = score_backtest(rows).where("split = 'test'")
+    ll = {r["split_date"]: r["log_loss"] for r in
+          scored.groupBy("split_date").agg(clipped_log_loss().alias("log_loss")).collect()}
+    auc = {r["split_date"]: r["auc"] for r in
+           auc_by_group(scored, ["split_date"], "p", "defaulted").collect()}
     out = []
-    for d in splits:
+    for d in (dt.date(y, 12, 31) for y in range(first_year, last_year + 1)):
         n_tr = counts.get((d, "train"), (0, 0))[0]
         n_te, d_te = counts.get((d, "test"), (0, 0))
-        both_classes = 0 < (d_te or 0) < n_te
-        ll, auc = metrics.get(d, (None, None)) if both_classes else (None, None)
-        out.append((d, int(n_tr), int(n_te), int(d_te or 0), ll, auc))
+        both_classes = 0 < d_te < n_te
+        out.append((d, int(n_tr), int(n_te), int(d_te), *((ll.get(d), auc.get(d)) if both_classes else (None, None))))
     return spark.createDataFrame(out, "split_date date, n_train long, n_test long, "
                                       "test_defaults long, log_loss double, auc double")
 

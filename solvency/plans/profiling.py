@@ -19,7 +19,7 @@ from solvency.operators.ranking import exact_quantiles
 from solvency.operators.reshape import pairs_long, unpivot
 from solvency.plans.market import with_default_points
 from solvency.plans.modelling import split_by_year_frame
-from solvency.plans.panel import panel, with_publication, with_ratios
+from solvency.plans.panel import fill_both_ways, panel, with_publication, with_ratios
 from solvency.plans.statements import first_bankruptcy_filing, statements
 from solvency.session import materialize
 from solvency.sources import tables
@@ -186,3 +186,41 @@ def approx_distinct_per_year(spark: SparkSession, tables_dir: str, rsd: float =
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("security_id", rsd).alias("distinct_securities"),
         F.approx_count_distinct("issuer_id", rsd).alias("distinct_issuers"))
+
+
+def _gaps(cols: Sequence[str]):
+    """Names of the columns without a value in a row."""
+    return F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda c: c.isNotNull())
+
+
+def missing_value_frame(panel_df: DataFrame) -> DataFrame:
+    """Statements and defaults lost to missing values, by set of features and feature.
+
+    The set ``model`` has the core ratios as they are in the panel, ``selection`` all features
+    after filling them both ways.  ``n_regained`` counts the statements that leaving out a
+    feature would complete.
+    """
+    rows = fill_both_ways(panel_df.withColumn("model", _gaps(CORE_RATIOS))).select(
+        "defaulted", F.explode(F.create_map(F.lit("model"), "model", F.lit("selection"), _gaps(FEATURES))).alias("feature_set", "gaps"))
+    # Only missing values become rows, and the statement itself, under the empty name.
+    each = rows.select("feature_set", "defaulted", F.size("gaps").alias("n_gaps"),
+                       F.explode(F.concat("gaps", F.array(F.lit("")))).alias("feature"))
+    alone = F.col("n_gaps") == F.when(F.col("feature") == "", 0).otherwise(1)
+    failed = F.col("defaulted") == 1
+    counts = each.groupBy("feature_set", "feature").agg(
+        F.count(F.lit(1)).alias("n_missing"), F.count_if(alone).alias("n_regained"),
+        F.count_if(failed).alias("defaults_missing"), F.count_if(failed & alone).alias("defaults_regained"))
+    counts = materialize(counts)
+    totals = counts.where("feature = ''").select(
+        "feature_set", F.col("n_missing").alias("n_statements"), F.col("n_regained").alias("n_complete"),
+        F.col("defaults_missing").alias("defaults"), F.col("defaults_regained").alias("defaults_complete"))
+    names = [("model", c) for c in CORE_RATIOS] + [("selection", c) for c in FEATURES]
+    listed = panel_df.sparkSession.createDataFrame(names, "feature_set string, feature string")
+    return (listed.join(totals, "feature_set", "left").join(counts, ["feature_set", "feature"], "left").fillna(0)
+            .select("feature_set", "feature", "n_statements", "n_complete", "n_missing", "n_regained",
+                    "defaults", "defaults_complete", "defaults_missing", "defaults_regained"))
+
+
+def missing_value_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features cost the most statements before modelling and before variable selection?"""
+    return missing_value_frame(panel(spark, tables_dir))

@@ -13,6 +13,7 @@ from solvency.operators.ranking import shared_ranks
 from solvency.plans import evaluation as E
 from solvency.plans import modelling as M
 from solvency.plans import panel as P
+from solvency.plans import profiling
 from solvency.session import materialize
 from solvency.sources.schemas import CORE_RATIOS, FEATURES
 
@@ -123,3 +124,68 @@ def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(logistic, "newton", lambda *a, **k: newton(*a, max_passes=0, **k))
     with pytest.raises(ConvergenceError):
         fit_logistic(rows, ["x"], "y")
+
+
+@pytest.fixture(scope="module")
+def backtest(panel):
+    return materialize(M.score_backtest(materialize(M.backtest_frame(panel))))
+
+
+def test_backtest_rows_lie_around_their_split(panel):
+    complete = [r for r in panel.collect() if r.publication_date and r.horizon_end and None not in [r[c] for c in CORE_RATIOS]]
+    expected = set()
+    for year in range(2005, 2021):
+        end, start = dt.date(year, 12, 31), dt.date(year - 5, 12, 31)
+        expected |= {(r.firm_id, r.period_end, end, "train") for r in complete if start <= r.horizon_end <= end}
+        expected |= {(r.firm_id, r.period_end, end, "test") for r in complete if r.publication_date <= end < r.horizon_end}
+    rows = M.backtest_frame(panel).select("firm_id", "period_end", "split_date", "split").collect()
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+
+
+def test_calibration_matches_a_plain_sort(spark, backtest):
+    rows = [(r.p, r.defaulted) for r in backtest.where("split = 'test'").collect()]
+    rows += rows[:7] * 3  # Ties.
+    expected = {}
+    for p, defaulted in rows:
+        expected.setdefault(1 + 10 * sum(q < p for q, _ in rows) // len(rows), []).append((p, defaulted))
+    found = {r.risk_group: r for r in E.calibration_frame(spark.createDataFrame(rows, "p double, defaulted int")).collect()}
+    assert found.keys() == expected.keys()
+    for group, own in expected.items():
+        r = found[group]
+        assert (r.n, r.defaults) == (len(own), sum(d for _, d in own))
+        assert math.isclose(r.mean_p, sum(p for p, _ in own) / len(own)) and math.isclose(r.default_rate, r.defaults / r.n)
+
+
+def test_cutoffs_catch_the_target_share(backtest):
+    rows = backtest.collect()
+    found = {r.target_pct: r for r in E.recall_cutoffs_frame(backtest).collect()}
+    assert sorted(found) == list(E.RECALL_TARGETS)
+    for target, r in found.items():
+        tp = fp = 0
+        for split in {x.split_date for x in rows}:
+            own = [x for x in rows if x.split_date == split]
+            known = sorted((x.p for x in own if x.split == "train" and x.defaulted), reverse=True)
+            cutoff = known[-(-target * len(known) // 100) - 1]
+            flagged = [x.defaulted for x in own if x.split == "test" and x.p >= cutoff]
+            tp, fp = tp + sum(flagged), fp + len(flagged) - sum(flagged)
+        test = [x.defaulted for x in rows if x.split == "test"]
+        assert (r.tp, r.fp, r.n_test, r.test_defaults) == (tp, fp, len(test), sum(test))
+        assert r.tn + r.fn + tp + fp == len(test)
+
+
+def test_no_cutoffs_without_models(backtest):
+    found = E.recall_cutoffs_frame(backtest.where("false")).collect()
+    assert [(r.n_test, r.recall, r.f1) for r in found] == [(0, None, None)] * 6
+    assert E.calibration_frame(backtest.where("false")).count() == 0
+
+
+def test_cost_of_missing_values(panel):
+    found = {(r.feature_set, r.feature): tuple(r)[2:] for r in profiling.missing_value_frame(panel).collect()}
+    assert len(found) == 55
+    for name, features, rows in (("model", CORE_RATIOS, panel.collect()), ("selection", FEATURES, P.fill_both_ways(panel).collect())):
+        gaps = [({f for f in features if r[f] is None}, r.defaulted) for r in rows]
+        for f in features:
+            expected = []
+            for some in (gaps, [g for g in gaps if g[1] == 1]):
+                expected += [len(some), sum(not g for g, _ in some), sum(f in g for g, _ in some), sum(g == {f} for g, _ in some)]
+            assert found[name, f] == tuple(expected), (name, f)

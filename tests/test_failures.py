@@ -89,3 +89,28 @@ def test_source_check_covers_both_sources(spark, mid_dir):
     headers = {int(r.firm_id) for r in tables.companies_raw(spark, mid_dir).where("deletion_reason in ('02', '03')").collect()}
     assert sorted(r.firm_id for r in rows) == sorted(filed | headers)
     assert {r.firm_id for r in rows if r.source == "both"} == filed & headers
+
+
+@pytest.mark.parametrize("date, filed, months", [
+    ("2020-03-30", "2020-03-31", 0), ("2020-03-31", "2020-03-31", -1), ("2020-02-29", "2020-03-31", 0),
+    ("2020-02-28", "2020-03-31", 1), ("2020-01-31", "2020-03-31", 1), ("2020-01-30", "2020-03-31", 2),
+    ("2019-03-15", "2020-03-15", 11), ("2019-03-14", "2020-03-15", 12), ("2020-04-01", "2020-03-15", -1), ("2020-04-15", "2020-03-15", -2)])
+def test_months_before_a_filing(spark, date, filed, months):
+    row = spark.createDataFrame([(day(date), day(filed))], "date date, filed_date date")
+    assert row.select(A.months_before()).first()[0] == months
+
+
+def test_returns_before_a_filing(spark):
+    """Firms 1 and 2 fail; firm 3 is only part of the market.  Repeated rows count once."""
+    rows = [(1, "2020-05-20", 0.1), (1, "2020-05-20", 0.1), (2, "2020-05-20", -0.4), (3, "2020-05-20", 0.6),
+            (1, "2020-05-21", -0.2), (3, "2020-05-21", 0.2), (2, "2020-05-21", float("nan")), (2, "2020-04-20", float("inf")),
+            (1, "2020-06-15", -0.9)]
+    prices = spark.createDataFrame([(s, day(d), 1.0, 1.0, r) for s, d, r in rows],
+                                   "security_id long, date date, price double, shares double, ret double")
+    links = spark.createDataFrame([(s, s, day("2000-01-01"), None) for s in (1, 2, 3)],
+                                  "security_id long, firm_id long, link_start date, link_end date")
+    filed = spark.createDataFrame([(1, day("2020-06-15")), (2, day("2020-06-15")), (3, None)], "firm_id long, filed_date date")
+    found = {r.months_before: tuple(r)[1:] for r in A.returns_before_filing_frame(prices, links, filed).collect()}
+    # Market: 0.1 on 20 May, 0 on 21 May.  Firm 1 ends 0.2 below it and firm 2 0.5.
+    assert found[0] == (2, pytest.approx(-0.35), pytest.approx(-0.35))
+    assert found[1] == (0, None, None) and len(found) == 2
