@@ -13,15 +13,16 @@ from solvency.session import run_path
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                 file_glob: str | None = None, max_files: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """Stream the files landing in ``source_dir`` (optionally only names
-    matching ``file_glob``), a few files per micro-batch when ``max_files``
-    is given."""
+    """Stream the files landing in ``source_dir``, a few files per micro-batch
+    when ``max_files`` is given.
+
+    With ``file_glob``, only entries of that name are read: files, or folders of
+    files, as a table can be stored either way."""
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(source_dir)
+    # In braces a plain name is a pattern too: Spark takes a single file only by a pattern.
+    return reader.load(f"{source_dir.rstrip('/')}/{{{file_glob}}}" if file_glob else source_dir)
 
 
 def job_paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None):

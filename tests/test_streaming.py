@@ -110,6 +110,27 @@ def test_latest_market_value_stream(spark, odd_dir, tmp_path):
         assert (g.market_cap is None and e.market_cap is None) or math.isclose(g.market_cap, e.market_cap)
 
 
+def _prices_in_a_folder(spark, tmp_path):
+    """A tables folder whose prices are a folder of files.  The prices are made up for the test."""
+    rows = spark.sql("""select * from values (1L, 9L, 'x', date'2001-01-02', 5D, 1D, 1D, 1D, 1D, 0.1D),
+        (1L, 9L, 'x', date'2001-01-03', 6D, 1D, 2D, 1D, 1D, 0.3D), (2L, 9L, 'y', date'2002-01-03', 7D, 1D, 3D, 1D, 1D, 0.2D)""")
+    rows.toDF(*schemas.PRICES.names).repartition(3).write.parquet(str(tmp_path / "tables" / "prices.parquet"))
+    return str(tmp_path / "tables")
+
+
+def test_volatility_stream_reads_a_table_in_a_folder(spark, tmp_path):
+    got = SP.stream_equity_volatility(spark, _prices_in_a_folder(spark, tmp_path)).collect()
+    assert sorted((r.security_id, r.year, r.n_ret) for r in got) == [(1, 2001, 2), (2, 2002, 1)]
+
+
+def test_label_stream_reads_tables_in_folders(spark, odd_dir, tmp_path):
+    folders = str(tmp_path / "tables")
+    for name in ("filings", "fundamentals"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{folders}/{name}.parquet")
+    got, expected = SL.stream_filing_label_updates(spark, folders), P.default_labels(spark, odd_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_label_stream_equals_batch_labels(spark, odd_dir, tmp_path):
     filings = tables.filings_raw(spark, odd_dir)
     land = str(tmp_path / "landing")
