@@ -123,6 +123,12 @@ def test_volatility_stream_reads_a_table_in_a_folder(spark, tmp_path):
     assert sorted((r.security_id, r.year, r.n_ret) for r in got) == [(1, 2001, 2), (2, 2002, 1)]
 
 
+def test_latest_value_stream_reads_a_table_in_a_folder(spark, tmp_path):
+    got = SP.stream_latest_market_value(spark, _prices_in_a_folder(spark, tmp_path)).collect()
+    assert sorted((r.security_id, str(r.last_date), r.market_cap) for r in got) == [
+        (1, "2001-01-03", 12000.0), (2, "2002-01-03", 21000.0)]
+
+
 def test_label_stream_reads_tables_in_folders(spark, odd_dir, tmp_path):
     folders = str(tmp_path / "tables")
     for name in ("filings", "fundamentals"):
