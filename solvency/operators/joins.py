@@ -10,6 +10,7 @@ tasks; the interval side, far smaller, is replicated once per salt.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,18 @@ from pyspark.sql import functions as F
 
 YEAR = "_bucket_year"
 SALT = "_bucket_salt"
+ROWS_PER_TASK = 250_000
+
+
+def deal_rows(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition ``df``, of ``rows`` rows, by ``keys`` into tasks of about ROWS_PER_TASK rows.
+
+    Adaptive execution sizes tasks by compressed bytes.  Daily prices compress so well
+    that such a task would sort and group millions of rows at once; here its memory stays
+    the same however long the table.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],

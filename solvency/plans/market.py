@@ -22,7 +22,7 @@ from solvency.functions import merton
 from solvency.functions.keys import strict_firm_id
 from solvency.functions.normal import normal_cdf
 from solvency.functions.safe_math import safe_ln
-from solvency.operators.joins import SALT, YEAR, as_of_fill, daily_calendar, interval_join
+from solvency.operators.joins import SALT, YEAR, as_of_fill, daily_calendar, deal_rows, interval_join
 from solvency.operators.windows import log_returns, statement_validity
 from solvency.plans import statements as st
 from solvency.plans.panel import with_publication
@@ -63,7 +63,7 @@ def link_prices_to_firms(spark: SparkSession, tables_dir: str) -> DataFrame:
         "security_id", "firm_id", "firm_name", "link_start", "link_end")
     p = tables.prices(spark, tables_dir).select(
         "security_id", "cusip", "date", "price", "volume", "shares", "bid", "ask")
-    return p.join(links, "security_id", "inner").select(
+    return deal_rows(p, p.count(), "security_id").join(links, "security_id", "inner").select(
         "security_id", "cusip", "date", "price", "volume", "shares", "bid", "ask",
         "firm_id", "firm_name", "link_start", "link_end")
 

@@ -159,3 +159,18 @@ def test_snapshot_equals_filtered_full_series(spark, mid_dir):
     assert all(values_close(tuple(x), tuple(y), rel=1e-12) for x, y in zip(a, b))
     plan = snap._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(date" in plan
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    from solvency.operators import joins
+    df = spark.range(10)
+    few, many = (joins.deal_rows(df, n * joins.ROWS_PER_TASK, "id").rdd.getNumPartitions() for n in (1, 50))
+    assert (few, many) == (spark.sparkContext.defaultParallelism, 50)
+
+
+def test_market_cap_series_deals_its_prices_by_rows(spark, small_dir, monkeypatch):
+    from solvency.operators import joins
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    tasks = math.ceil(M.tables.prices(spark, small_dir).count() / 100)
+    plan = M.market_cap_series(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in plan
