@@ -62,7 +62,9 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
         cond = (F.col(at) >= F.col(start)) & (F.col(at) < F.col(end))
     else:
         raise ValueError(f"closed must be 'both' or 'left', not {closed!r}")
-    joined = pts.join(iv, on=on, how=how)
+    # Spark judges the intervals by their size before they are replicated; broadcast, they
+    # would fill every executor.
+    joined = pts.join(iv.hint("merge"), on=on, how=how)
     if how == "inner":
         joined = joined.where(cond)
     out_cols = [c for c in points.columns] + [c for c in intervals.columns if c not in keys] + [YEAR]

@@ -79,3 +79,15 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert "GreaterThanOrEqual(date" in plan and "LessThanOrEqual(date" in plan
     values = market.daily_market_value(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<security_id:bigint,date:date,price:double,shares:double>" in values
+
+
+MATCHING_JOBS = [
+    market.default_distance_inputs,
+]
+
+
+@pytest.mark.parametrize("job", MATCHING_JOBS, ids=[j.__name__ for j in MATCHING_JOBS])
+def test_replicated_intervals_are_not_broadcast(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.split("\n") if re.search(r"Join \[firm_id.*_bucket_year", line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)
