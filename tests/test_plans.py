@@ -84,6 +84,7 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
 MATCHING_JOBS = [
     market.default_distance_inputs,
     modelling.panel_with_market_features,
+    market.trailing_market_features,
 ]
 
 
