@@ -85,6 +85,7 @@ MATCHING_JOBS = [
     market.default_distance_inputs,
     modelling.panel_with_market_features,
     market.trailing_market_features,
+    market.daily_statement_match,
 ]
 
 
