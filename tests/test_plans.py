@@ -86,6 +86,7 @@ MATCHING_JOBS = [
     modelling.panel_with_market_features,
     market.trailing_market_features,
     market.daily_statement_match,
+    market.distance_to_default,
 ]
 
 
