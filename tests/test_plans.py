@@ -87,6 +87,7 @@ MATCHING_JOBS = [
     market.trailing_market_features,
     market.daily_statement_match,
     market.distance_to_default,
+    market.merton_iterative_solver,
 ]
 
 
