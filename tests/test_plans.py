@@ -88,6 +88,7 @@ MATCHING_JOBS = [
     market.daily_statement_match,
     market.distance_to_default,
     market.merton_iterative_solver,
+    market.equity_volatility,
 ]
 
 
