@@ -89,6 +89,7 @@ MATCHING_JOBS = [
     market.distance_to_default,
     market.merton_iterative_solver,
     market.equity_volatility,
+    market.default_distance_snapshot,
 ]
 
 
