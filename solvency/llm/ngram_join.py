@@ -13,7 +13,7 @@ comparisons as they have members; only documents still apart are then paired.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvency.llm.pieces import batches_of, rows_of
@@ -262,16 +262,15 @@ def link(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     rows = heads.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = rows.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1").select("gram")
-    rows = _saved(rows.join(shared, "gram"), folder, "shared")
     # A copy's own changes leave n-grams that nobody shares; the most typical document has fewest.
-    own_grams = F.first("n") - F.ceil(F.first("n") * percent / 100) + 1 - F.count("*")
-    typical = _saved(rows.groupBy("node").agg(own_grams.cast("int").alias("odd")), folder, "typical")
-    own = rows.join(typical, "node").withColumn("component", F.col("node"))
+    # Counted in a window, the rows move once, and no later step has to join these numbers to them.
+    own_grams = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.count("*").over(Window.partitionBy("node"))
+    own = _saved(rows.join(shared, "gram").withColumn("odd", own_grams.cast("int")), folder, "shared").withColumn("component", F.col("node"))
     links = seen = labels = None
     for number in range(STAR_ROUNDS + 1):
         if number:
             # Lists whose documents are all in one component by now are done.
-            own = own.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("label", "node")).drop("label")
+            own = own.drop("component").join(_sent(labels), "node", "left").withColumn("component", F.coalesce("label", "node")).drop("label")
             mixed = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("shortest"))
             # A document that has too few n-grams left even for the shortest of the others pairs with none.
             own = _saved(own.join(mixed.where("x < y").select("gram", "shortest"), "gram")

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import io
 import itertools
+import math
 import random
 import re
 import zlib
@@ -255,6 +256,17 @@ def test_long_pieces_are_not_remembered():
     assert not {t.encode() for t in texts} & ngram_join.WORDS.keys()
 
 
+def test_shared_ngrams_carry_the_number_of_own_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_join, "run_path", lambda spark, name: str(tmp_path / name))
+    words = [f"w{i}" for i in range(40)]
+    texts = [words, words[:-1] + ["x"], ["y", *words[1:-1], "z"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.link(docs, 5, 80).collect()} == {0}
+    rows = spark.read.parquet(str(tmp_path / "ngram-join" / "shared")).groupBy("node", "n", "odd").count().collect()
+    assert len(rows) == 3
+    assert all(r.odd == r.n - math.ceil(r.n * 0.8) + 1 - r["count"] for r in rows)
+
+
 def test_sketches_never_differ_more_than_their_sets():
     draw = np.random.default_rng(3)
     for size in (1, 40, 1500, 7000):
