@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solvency.llm.pieces import batches_of, rows_of
+from solvency.llm.pieces import batches_of, keep_alone, rows_of
 from solvency.session import run_path
 
 #: N-grams that make up at least this share of all count as frequent: at most a million.
@@ -100,6 +100,7 @@ def frequent_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     """
     def count(batches):
         import pyarrow as pa
+        keep_alone(WORDS)
 
         def blocks():
             held, total = [], 0
@@ -138,6 +139,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches):
         import pyarrow as pa
+        keep_alone(WORDS)
 
         def rows():
             for doc, text in rows_of(batches, "doc", "text"):
@@ -201,6 +203,7 @@ def _verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, pe
 
     def sets(batches):
         import pyarrow as pa
+        keep_alone(WORDS)
 
         def rows():
             for node, digest, text in rows_of(batches, "node", "digest", "text"):

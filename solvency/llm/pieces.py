@@ -107,19 +107,47 @@ class PieceEncoder:
             return ids
 
 
+#: What this process remembers from task to task: the words or pieces of one operator.
+_KEPT: list[dict] = []
+
+
+def keep_alone(known: dict) -> None:
+    """Forgets what other operators remembered in this process, before a task fills ``known``.
+
+    Workers outlive the operators that they run.  Without this, one that serves several
+    operators in turn would hold the words of all of them.
+    """
+    for other in _KEPT:
+        if other is not known:
+            other.clear()
+    _KEPT[:] = [known]
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(path: str, width: int) -> PieceEncoder:
+    return PieceEncoder(load_tokenizer(path), split_words, " 0 ", width)
+
+
 @lru_cache(maxsize=1)
+def _byte_encoder(path: str, width: int, load) -> PieceEncoder:
+    return PieceEncoder(load(path), split_spaced, " 0", width)
+
+
 def word_encoder(path: str, width: int = 2) -> PieceEncoder:
     """For vocabularies that drop white space and mark the ends of words.
 
     A worker keeps its encoder, and so the known pieces, from task to task.
     """
-    return PieceEncoder(load_tokenizer(path), split_words, " 0 ", width)
+    encoder = _word_encoder(path, width)
+    keep_alone(encoder.known)
+    return encoder
 
 
-@lru_cache(maxsize=1)
 def byte_encoder(path: str, width: int = 2, load=load_tokenizer) -> PieceEncoder:
     """For byte-level BPE; kept from task to task like the other."""
-    return PieceEncoder(load(path), split_spaced, " 0", width)
+    encoder = _byte_encoder(path, width, load)
+    keep_alone(encoder.known)
+    return encoder
 
 
 def rows_of(batches: Iterable, *columns: str) -> Iterator[tuple]:

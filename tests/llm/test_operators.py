@@ -267,6 +267,18 @@ def test_shared_ngrams_carry_the_number_of_own_ones(spark, tmp_path, monkeypatch
     assert all(r.odd == r.n - math.ceil(r.n * 0.8) + 1 - r["count"] for r in rows)
 
 
+def test_a_worker_remembers_the_words_of_one_operator():
+    """Each task that ran here before another operator's leaves nothing in memory."""
+    encoder = byte_encoder(tokenizer_file("byte_bpe_50k.json"))
+    ids = encoder.encode("some words of a text")
+    assert encoder.known
+    ngram_join.keep_alone(ngram_join.WORDS)
+    ngram_join.ngram_set("some words of a text", 5)
+    assert not encoder.known and ngram_join.WORDS
+    assert byte_encoder(tokenizer_file("byte_bpe_50k.json")) is encoder and not ngram_join.WORDS
+    assert encoder.encode("some words of a text") == ids
+
+
 def test_sketches_never_differ_more_than_their_sets():
     draw = np.random.default_rng(3)
     for size in (1, 40, 1500, 7000):
