@@ -35,13 +35,15 @@ def deal_rows(df: DataFrame, rows: int, *keys: str) -> DataFrame:
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
                   at: str, start: str, end: str, closed: str = "both",
                   salt_from: str | None = None, salts: int = 1,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", rows: int | None = None) -> DataFrame:
     """Pair each point with every interval of the same ``keys`` containing it.
 
     ``closed`` is "both" for start <= at <= end, or "left" for
     start <= at < end.  Intervals whose end precedes their start match
     nothing.  ``salt_from`` names a point column; rows sharing its value stay
     together, so per-(key, salt column) windows can reuse the partitioning.
+    ``rows``, the number of points where it is known, sets the number of tasks
+    (``deal_rows``), so that a task's memory doesn't grow with the points.
     Returns the point columns, then the interval columns other than ``keys``,
     then the bucket year (the year of ``at``) and, when salting, the salt:
     windows partitioned by ``keys`` plus these columns reuse the join's
@@ -62,6 +64,8 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
         cond = (F.col(at) >= F.col(start)) & (F.col(at) < F.col(end))
     else:
         raise ValueError(f"closed must be 'both' or 'left', not {closed!r}")
+    if rows is not None:
+        pts, iv = deal_rows(pts, rows, *on), deal_rows(iv, rows, *on)
     # Spark judges the intervals by their size before they are replicated; broadcast, they
     # would fill every executor.
     joined = pts.join(iv.hint("merge"), on=on, how=how)

@@ -69,13 +69,14 @@ def link_prices_to_firms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_prices_valid_frame(prices: DataFrame, links: DataFrame,
-                            open_ended: bool = False) -> DataFrame:
+                            open_ended: bool = False, rows: int | None = None) -> DataFrame:
     """Distinct price rows paired with every link of their security valid on
     that day (both ends included).  A NULL link end matches nothing unless
-    ``open_ended``, when it means the link is still valid."""
-    # De-duplicate first: repeats collapse map-side before any shuffle, so a
-    # row delivered a great many times never piles up in one task.
-    p = prices.dropDuplicates()
+    ``open_ended``, when it means the link is still valid.  ``rows``, the number
+    of prices, is counted unless given."""
+    # De-duplicate first, in tasks that hold few rows however long the table.  A row
+    # delivered a great many times meets in one task, which keeps it once.
+    p = deal_rows(prices, prices.count() if rows is None else rows, "security_id").dropDuplicates()
     lk = links.select("security_id", "firm_id", "link_start", "link_end")
     end_ok = F.col("date") <= F.col("link_end")
     if open_ended:
@@ -85,9 +86,15 @@ def link_prices_valid_frame(prices: DataFrame, links: DataFrame,
                     "link_start", "link_end")
 
 
+def counted_links(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """``link_prices_valid_dates`` and the number of prices it reads."""
+    prices = tables.prices(spark, tables_dir)
+    rows = prices.count()
+    return link_prices_valid_frame(prices, links_frame(tables.links_raw(spark, tables_dir)), rows=rows), rows
+
+
 def link_prices_valid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return link_prices_valid_frame(tables.prices(spark, tables_dir),
-                                   links_frame(tables.links_raw(spark, tables_dir)))
+    return counted_links(spark, tables_dir)[0]
 
 
 def link_prices_open_ended(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +363,7 @@ def market_cap_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trailing features
 
 def trailing_features_frame(stm_pub: DataFrame, linked: DataFrame, months: int = 12,
-                            salts: int = SALTS) -> DataFrame:
+                            salts: int = SALTS, rows: int | None = None) -> DataFrame:
     """Per statement, the firm's linked non-NULL prices in
     [publication - 12 months, publication): row count, percentage change from
     first to last (order date, security, price) and variance / mean.
@@ -369,7 +376,7 @@ def trailing_features_frame(stm_pub: DataFrame, linked: DataFrame, months: int =
         F.add_months("publication_date", -months).alias("win_start"))
     pts = linked.where(F.col("price").isNotNull()).select("firm_id", "security_id", "date", "price")
     j = interval_join(pts, windows, ["firm_id"], "date", "win_start", "publication_date",
-                      closed="left", salt_from="security_id", salts=salts)
+                      closed="left", salt_from="security_id", salts=salts, rows=rows)
     order = F.struct("date", "security_id", "price")
     agg = j.groupBy("firm_id", "period_end").agg(
         F.count(F.lit(1)).alias("n_days"),
@@ -388,8 +395,8 @@ def trailing_features_frame(stm_pub: DataFrame, linked: DataFrame, months: int =
 
 def trailing_market_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     stm_pub = with_publication(st.statements(spark, tables_dir))
-    linked = link_prices_valid_dates(spark, tables_dir)
-    return trailing_features_frame(stm_pub, linked)
+    linked, rows = counted_links(spark, tables_dir)
+    return trailing_features_frame(stm_pub, linked, rows=rows)
 
 
 # ---------------------------------------------------------------- coverage

@@ -353,9 +353,10 @@ def lasso_cv_select(spark: SparkSession, tables_dir: str, alphas=lasso.ALPHAS,
 
 # ---------------------------------------------------------------- market features
 
-def panel_with_market_features_frame(panel_df: DataFrame, linked: DataFrame) -> DataFrame:
+def panel_with_market_features_frame(panel_df: DataFrame, linked: DataFrame,
+                                     rows: int | None = None) -> DataFrame:
     feats = mk.trailing_features_frame(
-        panel_df.select("firm_id", "period_end", "publication_date"), linked)
+        panel_df.select("firm_id", "period_end", "publication_date"), linked, rows=rows)
     j = panel_df.join(feats.select("firm_id", "period_end", "n_days", "price_change",
                                    "price_dispersion"), ["firm_id", "period_end"], "left")
     return j.select("firm_id", "period_end", "defaulted", *FEATURES,
@@ -375,7 +376,7 @@ def market_features_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic default model on the core ratios plus trailing price change
     and dispersion, point-in-time split at 2020-12-31."""
     p = materialize(panel(spark, tables_dir))  # read by both branches below
-    feats = panel_with_market_features_frame(p, mk.link_prices_valid_dates(spark, tables_dir))
+    feats = panel_with_market_features_frame(p, *mk.counted_links(spark, tables_dir))
     split = split_frame(p).select("firm_id", "period_end", "split")
     rows = (complete_cases(feats.join(split, ["firm_id", "period_end"]), required=MARKET_PREDICTORS)
             .select("firm_id", "period_end", "split", "defaulted", *MARKET_PREDICTORS)

@@ -4,10 +4,12 @@ calendar, whose size is bounded by its date span."""
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 
+from solvency.operators import joins
 from solvency.plans import market, modelling, panel, profiling, quality, signals, statements
 
 JOBS = [
@@ -98,3 +100,18 @@ def test_replicated_intervals_are_not_broadcast(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.split("\n") if re.search(r"Join \[firm_id.*_bucket_year", line)]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+DEALT_JOBS = [
+    market.trailing_market_features,
+]
+
+
+@pytest.mark.parametrize("job", DEALT_JOBS, ids=[j.__name__ for j in DEALT_JOBS])
+def test_tasks_grow_with_the_prices(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    tasks = math.ceil(market.tables.prices(spark, small_dir).count() / 100)
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(rf"hashpartitioning\((\w+)#.*, {tasks}\), REPARTITION_BY_NUM", plan)
+    # Repeats are removed by security; then prices and date ranges meet by firm.
+    assert tasks > 4 and sorted(dealt) == ["firm_id", "firm_id", "security_id"]
