@@ -365,8 +365,7 @@ def panel_with_market_features_frame(panel_df: DataFrame, linked: DataFrame,
 
 
 def panel_with_market_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_with_market_features_frame(panel(spark, tables_dir),
-                                            mk.link_prices_valid_dates(spark, tables_dir))
+    return panel_with_market_features_frame(panel(spark, tables_dir), *mk.counted_links(spark, tables_dir))
 
 
 MARKET_PREDICTORS = [*CORE_RATIOS, "price_change", "price_dispersion"]
