@@ -137,33 +137,35 @@ def statement_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- daily matching
 
-def match_frame(linked: DataFrame, intervals: DataFrame, salts: int = SALTS) -> DataFrame:
+def match_frame(linked: DataFrame, intervals: DataFrame, salts: int = SALTS,
+                rows: int | None = None) -> DataFrame:
     """Pair linked price rows with the firm's statement valid that day.
 
     Keeps the salt column, so windows per (firm, security, year) that add it
     to their keys reuse the join's partitioning.
     """
     return interval_join(linked, intervals, ["firm_id"], "date", "start_valid", "end_valid",
-                         closed="both", salt_from="security_id", salts=salts)
+                         closed="both", salt_from="security_id", salts=salts, rows=rows)
 
 
 def _match_inputs(spark, tables_dir, years: tuple[int, int] | None = None):
-    """Statements and linked prices; ``years`` (first, last) restricts the
-    price scan to whole calendar years, pushed down to the Parquet reader."""
+    """Statements, linked prices and the number of prices; ``years`` (first, last)
+    restricts the price scan to whole calendar years, pushed down to the Parquet reader."""
     stm = st.statements(spark, tables_dir)
     prices = tables.prices(spark, tables_dir)
     if years is not None:
         prices = prices.where(F.col("date").between(F.lit(f"{years[0]}-01-01").cast("date"),
                                                     F.lit(f"{years[1]}-12-31").cast("date")))
-    linked = link_prices_valid_frame(prices, links_frame(tables.links_raw(spark, tables_dir))).select(
+    rows = prices.count()
+    linked = link_prices_valid_frame(prices, links_frame(tables.links_raw(spark, tables_dir)), rows=rows).select(
         "firm_id", "security_id", "date", "price", "shares", "ret")
-    return stm, linked
+    return stm, linked, rows
 
 
 def daily_statement_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stm, linked = _match_inputs(spark, tables_dir)
+    stm, linked, rows = _match_inputs(spark, tables_dir)
     iv = validity_frame(stm).select("firm_id", "period_end", "start_valid", "end_valid")
-    return match_frame(linked, iv).select(
+    return match_frame(linked, iv, rows=rows).select(
         "firm_id", "security_id", "date", "price", "shares", "ret", "period_end",
         "start_valid", "end_valid")
 
@@ -196,9 +198,9 @@ def equity_volatility(spark: SparkSession, tables_dir: str, min_obs: int = MIN_P
     security and calendar year, for years with at least 60 known prices.
 
     Aggregated directly (log returns need one bounded window per group)."""
-    stm, linked = _match_inputs(spark, tables_dir)
+    stm, linked, rows = _match_inputs(spark, tables_dir)
     iv = validity_frame(stm).select("firm_id", "period_end", "start_valid", "end_valid")
-    m = match_frame(linked, iv).withColumn("year", F.col(YEAR))
+    m = match_frame(linked, iv, rows=rows).withColumn("year", F.col(YEAR))
     keys = ["firm_id", "security_id", YEAR, SALT]
     m = log_returns(m, keys, ["date", "price"])
     scale = F.lit(math.sqrt(TRADING_DAYS))
@@ -226,7 +228,7 @@ def daily_risk_free_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model inputs
 
 def distance_inputs_frame(stm: DataFrame, linked: DataFrame, rates_df: DataFrame,
-                          min_obs: int = MIN_PRICES) -> DataFrame:
+                          min_obs: int = MIN_PRICES, rows: int | None = None) -> DataFrame:
     """Daily E, default points, volatilities and r for every matched day.
 
     Default points ride along with the validity intervals into the range
@@ -236,7 +238,7 @@ def distance_inputs_frame(stm: DataFrame, linked: DataFrame, rates_df: DataFrame
     iv = (validity_frame(with_default_points(stm))
           .select("firm_id", "period_end", "start_valid", "end_valid",
                   "DP_vassalou", "DP_duffie", "DP_kmv"))
-    m = with_group_volatility(match_frame(linked, iv)).where(F.col("n_prices") >= min_obs)
+    m = with_group_volatility(match_frame(linked, iv, rows=rows)).where(F.col("n_prices") >= min_obs)
     cal = daily_rate_frame(rates_df)
     out = m.join(F.broadcast(cal), "date", "left")
     return out.select(
@@ -246,8 +248,8 @@ def distance_inputs_frame(stm: DataFrame, linked: DataFrame, rates_df: DataFrame
 
 
 def default_distance_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stm, linked = _match_inputs(spark, tables_dir)
-    return distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir))
+    stm, linked, rows = _match_inputs(spark, tables_dir)
+    return distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir), rows=rows)
 
 
 def with_distance(inputs: DataFrame, dp: str = "DP_duffie", sigma: str = "sig_E",
@@ -288,8 +290,8 @@ def default_distance_snapshot(spark: SparkSession, tables_dir: str,
     Volatilities are per calendar year, so only that year's prices are read;
     the result equals filtering the full daily series."""
     year = int(on[:4])
-    stm, linked = _match_inputs(spark, tables_dir, years=(year, year))
-    inputs = distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir))
+    stm, linked, rows = _match_inputs(spark, tables_dir, years=(year, year))
+    inputs = distance_inputs_frame(stm, linked, tables.rates(spark, tables_dir), rows=rows)
     return distance_frame(inputs).where(F.col("date") == F.lit(on).cast("date"))
 
 

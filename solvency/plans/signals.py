@@ -37,7 +37,7 @@ def daily_market(prices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def market_at_publication(stm_pub: DataFrame, daily: DataFrame,
-                          lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+                          lookback_days: int = LOOKBACK_DAYS, rows: int | None = None) -> DataFrame:
     """As-of join: all columns of the statements, with those of ``daily`` on the
     firm's last trading day in [publication - lookback, publication], named
     ``dd_date``; on that day the security with the largest equity value
@@ -48,7 +48,7 @@ def market_at_publication(stm_pub: DataFrame, daily: DataFrame,
     windows = stm_pub.select("firm_id", "period_end", "publication_date",
                              F.date_sub("publication_date", lookback_days).alias("_from"))
     j = interval_join(daily, windows, ["firm_id"], "date", "_from", "publication_date",
-                      closed="both", salt_from="security_id", salts=mk.SALTS)
+                      closed="both", salt_from="security_id", salts=mk.SALTS, rows=rows)
     pick = F.struct("date", F.coalesce("E", F.lit(float("-inf"))), F.col("security_id"))
     values = [F.col(c).alias("dd_date" if c == "date" else c) for c in daily.columns if c != "firm_id"]
     best = j.groupBy("firm_id", "period_end").agg(F.max_by(F.struct(*values), pick).alias("_b"))
@@ -62,8 +62,10 @@ def distance_at_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     the debt is the statement's own.
     """
     stm = with_publication(mk.with_default_points(st.statements(spark, tables_dir)))
-    daily = daily_market(tables.prices(spark, tables_dir), mk.links_frame(tables.links_raw(spark, tables_dir)))
-    seen = market_at_publication(stm.select("firm_id", "period_end", "publication_date", "DP_duffie"), daily)
+    prices = tables.prices(spark, tables_dir)
+    daily = daily_market(prices, mk.links_frame(tables.links_raw(spark, tables_dir)))
+    seen = market_at_publication(stm.select("firm_id", "period_end", "publication_date", "DP_duffie"), daily,
+                                 rows=prices.count())
     rates = mk.daily_rate_frame(tables.rates(spark, tables_dir)).withColumnRenamed("date", "dd_date")
     # One rate for each calendar day of the rates' span.
     return mk.with_distance(seen.join(F.broadcast(rates), "dd_date", "left")).select(
